@@ -57,7 +57,7 @@ class AnalyticsStore:
         path = self.path(table)
         if not self._exists(path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     # -- bookkeeping ------------------------------------------------------------
 
@@ -104,6 +104,7 @@ class AnalyticsStore:
         if not self._exists(fact_path):
             return self.spark.createDataFrame([], PAGEVIEWS)
         pv = self.spark.read.parquet(fact_path)
+        pv = pv.select(*[c for c in PAGEVIEWS.fieldNames() if c in pv.columns])
         return pv.where(F.col("day") >= F.lit(retained)) if retained else pv
 
     def rollup(self, table: str) -> DataFrame:
