@@ -26,14 +26,24 @@ def null_if_empty(col: Column) -> Column:
     return F.when(col != "", col)
 
 
+# Character that stands for half of a surrogate pair cut by the 512-unit limit.
+REPLACEMENT_CHARACTER = chr(0xFFFD)
+
+
 def clamp_units(col: Column, units: int = MAX_VALUE_UNITS) -> Column:
     """Cut text to at most ``units`` UTF-16 code units.
 
-    Spark lengths count code points, so the cut goes through UTF-16 bytes; a
-    surrogate pair split by the cut decodes to U+FFFD. Text of at most
-    units/2 code points can never exceed the bound and is passed through.
+    Spark lengths count code points, so the cut goes through UTF-16 bytes. A
+    surrogate pair split by the cut leaves its first half, which becomes
+    U+FFFD. Text of at most units/2 code points can never exceed the bound
+    and is passed through.
     """
-    cut = F.decode(F.substring(F.encode(col, "UTF-16BE"), 1, 2 * units), "UTF-16BE")
+    raw = F.substring(F.encode(col, "UTF-16BE"), 1, 2 * units)
+    last_unit_high = F.hex(F.substring(raw, 2 * units - 1, 1)).rlike("^D[89AB]$")
+    cut = F.when(
+        last_unit_high,
+        F.concat(F.decode(F.substring(raw, 1, 2 * units - 2), "UTF-16BE"), F.lit(REPLACEMENT_CHARACTER)),
+    ).otherwise(F.decode(raw, "UTF-16BE"))
     return F.when(F.length(col) <= units // 2, col).otherwise(cut)
 
 
