@@ -111,8 +111,13 @@ def summary_cards(pv: DataFrame, monthly: DataFrame, today: date, snapshot: Data
         windows["all"] = (None, None)
     counts = visitor_window_counts(pv, windows)
     if snapshot is None:
-        uv = counts.select(
-            F.col("last7_uv"), F.col("last30_uv"), F.col("all_uv"), F.lit(today).alias("uv_as_of")
+        # One aggregate gives the PV and the fresh snapshot's UV columns.
+        merged = _one_row(
+            counts.select(
+                "today_pv", "today_uv", "last7_pv", "last30_pv", "upto_pv",
+                "last7_uv", "last30_uv", "all_uv", F.lit(today).alias("uv_as_of"),
+            ),
+            archived_pv(monthly),
         )
     else:
         uv = snapshot.select(
@@ -121,9 +126,9 @@ def summary_cards(pv: DataFrame, monthly: DataFrame, today: date, snapshot: Data
             F.col("all_time").alias("all_uv"),
             F.col("as_of").alias("uv_as_of"),
         )
-    merged = _one_row(
-        counts.select("today_pv", "today_uv", "last7_pv", "last30_pv", "upto_pv"), uv, archived_pv(monthly)
-    )
+        merged = _one_row(
+            counts.select("today_pv", "today_uv", "last7_pv", "last30_pv", "upto_pv"), uv, archived_pv(monthly)
+        )
     return merged.select(
         F.coalesce("today_pv", F.lit(0)).cast("long").alias("today_pv"),
         F.coalesce("today_uv", F.lit(0)).cast("long").alias("today_uv"),

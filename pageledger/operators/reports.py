@@ -56,15 +56,17 @@ def with_total(groups: DataFrame, metric: str, key_cols: Sequence[str], limit: i
     """Top ``limit`` groups of a grouping-sets result plus the grand-total column.
 
     ``groups`` has the key columns, ``metric`` and ``gid`` (0 for a group, non-zero
-    for the grand-total row). Ties are broken by the keys ascending.
+    for the grand-total row). Rows are ranked within their grouping set, which
+    Spark plans as a group limit before the shuffle, so one aggregate feeds
+    both the top-k and the total and only k+1 rows reach the final window.
+    Ties are broken by the keys ascending.
     """
     order = [F.col(metric).desc()] + [F.col(k).asc() for k in key_cols]
-    top = groups.where(F.col("gid") == 0).orderBy(*order).limit(limit)
-    total_row = groups.where(F.col("gid") != 0)
-    both = top.unionByName(total_row)
+    ranked = groups.withColumn("_rank", F.row_number().over(Window.partitionBy("gid").orderBy(*order)))
+    kept = ranked.where(F.col("_rank") <= limit)
     total = F.max(F.when(F.col("gid") != 0, F.col(metric))).over(Window.partitionBy())
     return (
-        both.withColumn("total", total)
+        kept.withColumn("total", total)
         .where(F.col("gid") == 0)
         .select(*key_cols, F.col(metric).cast("long").alias(metric), F.col("total").cast("long").alias("total"))
     )
