@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
@@ -70,7 +71,7 @@ def test_dimension_pv_sums_to_total_in_archive(spark, sf001):
     assert bad.count() == 0
 
 
-@pytest.mark.skipif("not __import__('os').environ.get('PAGELEDGER_SLOW_TESTS')")
+@pytest.mark.skipif(not os.environ.get("PAGELEDGER_SLOW_TESTS"), reason="slow; set PAGELEDGER_SLOW_TESTS=1")
 def test_retention_keeps_all_time_pv(spark, sf001):
     store = open_store(spark, sf001, "test-retention")
     store.write_monthly(spark.read.parquet(f"{sf001}/monthly.parquet").limit(0))
