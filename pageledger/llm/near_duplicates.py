@@ -4,11 +4,14 @@ Two texts are linked if the Jaccard similarity of their shingle sets is at
 least 3/4. Candidates come from a partition of the hash universe: two linked
 sets of up to n shingles differ in at most 2n/7 of them, so if a set's shingles
 are dealt to more segments than that, one segment is equal in both. Sets are
-partitioned by size band, and each non-empty segment gives one signature. Where
-a segment's signatures are shared by too many sets, the band gives it up and
-indexes another one with its one-deletion neighbourhood, which still matches
-after one difference; the exchange is made where it saves more pairs than it
-adds signatures. All candidates are verified on the full sets.
+partitioned by size band, and each non-empty segment gives one signature.
+
+Signatures that many sets share are the costly ones. A set with more segments
+than it needs leaves out those shared by most sets. Where a band has a set with
+none to spare, the band gives up its costliest segments and indexes as many
+others with their one-deletion neighbourhoods, which still match after one
+difference, as long as that saves more pairs than it adds signatures. All
+candidates are verified on the full sets.
 
 Exact copies are one node. Before the join, sets that cannot be linked are left
 out: those with more than a quarter of shingles that no other set has. To see
@@ -26,7 +29,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageledger.llm.arrow_text import hash_shingles, mix, slices
@@ -123,8 +126,15 @@ class Partition:
         """Spare weight beyond the most differences to a linked set that is no larger; negative if links may be missed."""
         return int(self.cut(shingles)[1].sum()) - 2 * len(shingles) // 7 - 1
 
-    def signatures(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Signatures of a set and the segments they belong to."""
+    def spare(self, shingles: np.ndarray, weights: np.ndarray) -> int:
+        """How many signatures the set can do without, if all sets leave out those shared by most sets.
+
+        A linked set misses at most n/3 of them, so that many and one more are enough.
+        """
+        return 0 if len(self.given_up) else max(0, len(weights) - len(shingles) // 3 - 1)
+
+    def signatures(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Signatures of a set, the segments they belong to, and how many of them are to spare."""
         numbers, weights, starts, mixed = self.cut(shingles)
         whole = np.bitwise_xor.reduceat(mixed, starts)
         salt = mix(numbers * np.uint64(64) + np.uint64(self.band))
@@ -133,7 +143,7 @@ class Partition:
             own = mixed[starts[k] : starts[k + 1] if k + 1 < len(starts) else len(mixed)]
             values.append(whole[k] ^ own ^ salt[k])
             places.append(np.full(len(own), numbers[k]))
-        return mix(np.concatenate(values)), np.concatenate(places)
+        return mix(np.concatenate(values)), np.concatenate(places), self.spare(shingles, weights)
 
 
 def _bands(n: int) -> tuple[int, ...]:
@@ -172,37 +182,42 @@ def _least_slack(sets: DataFrame, plans: dict[int, list[Partition]]) -> dict[tup
 
 
 def signatures(sets: DataFrame, partitions: dict[int, Partition]) -> DataFrame:
-    """One row per set, band and signature: ``id``, ``band``, ``segment``, ``signature``."""
+    """One row per set, band and signature: ``id``, ``band``, ``segment``, ``signature``, and how many are to ``spare``."""
 
     def rows_of(_: int, shingles: np.ndarray) -> Iterator[tuple]:
         for band in _bands(len(shingles)):
             if band in partitions:
-                values, places = partitions[band].signatures(shingles)
-                yield np.full(len(values), band), places, values
+                values, places, spare = partitions[band].signatures(shingles)
+                yield np.full(len(values), band), places, values, np.full(len(values), spare)
 
-    return _each_set(sets, rows_of, "band long, segment long, signature long")
+    return _each_set(sets, rows_of, "band long, segment long, signature long, spare long")
 
 
 def plan_partitions(sets: DataFrame) -> dict[int, Partition]:
     """Choose the segments of each band, so that no link can be missed, and then where to exchange segments.
 
-    A segment is given up, and the band's least shared one deepened, if its
-    signatures make more pairs than the neighbourhoods add signatures. The plan
-    has a few numbers per band; it grows with the longest text, not with the
-    number of texts.
+    In a band with a set that has no signature to spare, a segment is given up,
+    and the least shared one deepened, if its signatures make more pairs than
+    the neighbourhoods add signatures. The plan has a few numbers per band; it
+    grows with the longest text, not with the number of texts.
     """
     bands = [row[0] for row in sets.select(F.floor(F.log2("n")).cast("int").alias("band")).distinct().collect()]
     trials = {band: [Partition(band, share) for share in SEGMENT_SHARES] for band in bands}
     slack = _least_slack(sets, trials)
-    chosen = {band: next(p for k, p in enumerate(trials[band]) if slack.get((band, k), -1) >= 0) for band in bands}
-    shared = signatures(sets, {band: p for band, p in chosen.items() if p.segments}).groupBy("band", "segment", "signature").count()
+    picked = {band: next(k for k in range(len(SEGMENT_SHARES)) if slack[band, k] >= 0) for band in bands}
+    chosen = {band: trials[band][k] for band, k in picked.items()}
+    tight = {band: p for band, p in chosen.items() if p.segments and slack[band, picked[band]] == 0}
+    shared = signatures(sets, tight).groupBy("band", "segment", "signature").count()
     pairs = shared.groupBy("band", "segment").agg(
         F.sum(F.col("count") * (F.col("count") - 1) / 2).alias("pairs"), F.sum("count").alias("sets")
     )
+    by_band: dict[int, list] = {band: [] for band in tight}
+    for row in pairs.collect():
+        by_band[row["band"]].append(row)
     exchanged: dict[int, list[Partition]] = {}
-    for band in bands:
-        costs = pairs.where(F.col("band") == band).orderBy("pairs", "segment").collect() if chosen[band].segments else []
-        tokens = 1 / chosen[band].share if costs else 0
+    for band, rows in by_band.items():
+        costs = sorted(rows, key=lambda row: (row["pairs"], row["segment"]))
+        tokens = 1 / chosen[band].share
         swaps = 0
         while 2 * swaps + 1 < len(costs) and costs[-1 - swaps]["pairs"] - costs[swaps]["pairs"] > tokens * costs[swaps]["sets"]:
             swaps += 1
@@ -231,7 +246,11 @@ def _ordered(a: Column, b: Column) -> list[Column]:
 
 def links(sets: DataFrame) -> DataFrame:
     """Edges (``high``, ``low``) between linked sets that connect all sets which chains of links connect."""
-    index = staged(signatures(sets, plan_partitions(sets)).select("signature", "id"), "signatures")
+    index = staged(signatures(sets, plan_partitions(sets)).drop("segment"), "signatures")
+    common = index.groupBy("signature").agg(F.count("*").alias("owners")).where("owners > 1")
+    most_common = Window.partitionBy("id", "band").orderBy(F.desc("owners"), "signature")
+    index = index.join(common, "signature").withColumn("nth", F.row_number().over(most_common)).where("nth > spare")
+    index = staged(index.select("signature", "id"), "candidates")
     groups = index.groupBy("signature").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = index.join(groups, "signature")
     stars = members.where("id > first").select(F.col("id").alias("high"), F.col("first").alias("low")).distinct()
