@@ -18,9 +18,11 @@ out: those with more than a quarter of shingles that no other set has. To see
 that, a third of the hash universe is enough.
 
 In a group of sets with a signature, pairs are not spelled out. Every set is
-compared with the group's first; sets linked to it lie within a known distance
-of it, and the triangle inequality of the Jaccard distance then rules out most
-links between such clusters by their centres alone. The rest are compared.
+compared with the first set of most of its groups; those linked to it lie within
+a known distance of it, and the triangle inequality of the Jaccard distance then
+rules out most links between such clusters by their centres alone. Where it does
+not, members are compared with the other centre, and only those still too near
+with its members. Sets that links connect already are never compared again.
 """
 
 from __future__ import annotations
@@ -253,46 +255,56 @@ def links(sets: DataFrame) -> DataFrame:
     index = staged(index.select("signature", "id"), "candidates")
     groups = index.groupBy("signature").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = index.join(groups, "signature")
-    stars = members.where("id > first").select(F.col("id").alias("high"), F.col("first").alias("low")).distinct()
-    stars = staged(compare(stars, sets), "stars")
-    edges = stars.where("linked").select("high", "low")
-
-    # Clusters: every set with its centre, the first set it is linked to, and its distance from there.
-    nearest = stars.where("linked").groupBy("high").agg(F.min(F.struct("low", "distance")).alias("near"))
-    component = connected_components(edges)
-    placed = (
-        sets.select("id")
-        .join(nearest.withColumnRenamed("high", "id"), "id", "left")
-        .join(component.withColumnRenamed("node", "id"), "id", "left")
-        .select(
-            "id",
-            F.coalesce("near.low", "id").alias("centre"),
-            F.coalesce("near.distance", F.lit(0.0)).alias("radius"),
-            F.coalesce("component", "id").alias("component"),
-        )
-    )
-    placed = staged(members.select("signature", "id").join(placed, "id"), "clusters")
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    open_ = placed.join(mixed.select("signature"), "signature")
-    centres = open_.groupBy("signature", "centre", "component").agg(F.max("radius").alias("radius"))
+    votes = members.where("id > first").groupBy("id", "first").count()
+    star = votes.groupBy(F.col("id").alias("high")).agg(F.max(F.struct("count", (-F.col("first")).alias("low"))).alias("top"))
+    star = compare(star.select("high", (-F.col("top.low")).alias("low")), sets).where("linked")
+    star = staged(star.select("high", "low", "distance"), "stars")
+    edges = star.select("high", "low")
+
+    # Clusters: every set has a centre, the first set it is linked to or itself, and a distance from there.
+    placed = sets.select("id").join(star.withColumnRenamed("high", "id"), "id", "left")
+    placed = placed.select("id", F.coalesce("low", "id").alias("centre"), F.coalesce("distance", F.lit(0.0)).alias("radius"))
+    placed = staged(with_component(placed, connected_components(edges), "id"), "clusters")
+    widest = placed.groupBy("centre").agg(F.max("radius").alias("width"))
+    centres = index.join(placed, "id").select("signature", "centre", "component").distinct()
+    mixed = centres.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    centres = centres.join(mixed.select("signature"), "signature")
     one, two = centres.alias("one"), centres.alias("two")
     apart = (F.col("one.signature") == F.col("two.signature")) & (F.col("one.component") < F.col("two.component"))
-    met = one.join(two, apart).groupBy(*_ordered(F.col("one.centre"), F.col("two.centre")))
-    met = staged(compare(met.agg(F.max(F.col("one.radius") + F.col("two.radius")).alias("reach")), sets), "centres")
+    met = one.join(two, apart).select(*_ordered(F.col("one.centre"), F.col("two.centre"))).distinct()
+    met = staged(compare(met, sets), "centres")
     edges = edges.unionByName(met.where("linked").select("high", "low"))
 
-    # Members of clusters whose centres are not far enough apart to rule out a link between them.
-    close = met.where("not linked and distance - reach <= 0.25 and reach > 0").select("high", "low", "distance")
-    one, two = open_.alias("one"), open_.alias("two")
-    near = (
-        one.join(two, apart)
-        .select("one.id", F.col("two.id").alias("other"), (F.col("one.radius") + F.col("two.radius")).alias("reach"), *_ordered(F.col("one.centre"), F.col("two.centre")))
-        .join(close, ["high", "low"])
-        .where("distance - reach <= 0.25")
-        .select(*_ordered(F.col("id"), F.col("other")))
-        .distinct()
-    )
-    return edges.unionByName(compare(near, sets).where("linked").select("high", "low"))
+    # Where two centres are too near to rule out a link between their clusters: members against the other centre.
+    component = connected_components(edges)
+    near = met.where("not linked").select(F.col("high").alias("centre"), F.col("low").alias("other"), "distance")
+    near = near.unionByName(near.select(F.col("other").alias("centre"), F.col("centre").alias("other"), "distance"))
+    near = near.join(widest.withColumnsRenamed({"centre": "other", "width": "other_width"}), "other")
+    near = near.where("distance - other_width <= 0.5").join(placed.drop("component"), "centre")
+    near = near.where("distance - other_width - radius <= 0.25 and other_width + radius > 0").select("id", "other").distinct()
+    near = _in_two_components(near, component)
+    probes = compare(near.select("id", "other", *_ordered(F.col("id"), F.col("other"))), sets)
+    probes = staged(probes, "probes")
+    edges = staged(edges.unionByName(probes.where("linked").select("high", "low")), "edges")
+
+    # What is still open: members against members.
+    rest = probes.where("not linked").select("id", F.col("other").alias("centre"), "distance")
+    rest = rest.join(placed.select(F.col("id").alias("other"), "centre", "radius").where("radius > 0"), "centre")
+    rest = _in_two_components(rest.where("distance - radius <= 0.25").select("id", "other").distinct(), connected_components(edges))
+    rest = compare(rest.select(*_ordered(F.col("id"), F.col("other"))).distinct(), sets)
+    return edges.unionByName(rest.where("linked").select("high", "low"))
+
+
+def with_component(rows: DataFrame, component: DataFrame, column: str, name: str = "component") -> DataFrame:
+    """Add the component of a column's sets; a set without links is its own."""
+    own = component.select(F.col("node").alias(column), F.col("component").alias("_least"))
+    return rows.join(own, column, "left").withColumn(name, F.coalesce("_least", column)).drop("_least")
+
+
+def _in_two_components(pairs: DataFrame, component: DataFrame) -> DataFrame:
+    """The pairs (``id``, ``other``) that no chain of links connects yet."""
+    labelled = with_component(with_component(pairs, component, "id", "one"), component, "other", "two")
+    return labelled.where("one <> two").select("id", "other")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
