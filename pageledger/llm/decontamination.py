@@ -19,6 +19,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 # One edit is allowed for every so many characters of an item.
 CHARS_PER_EDIT = 16
@@ -82,6 +83,8 @@ class ItemIndex:
     def search(self, text: str) -> dict[int, tuple[int, int]]:
         """For every item within its budget in the comparable ``text``: the smallest distance and its end."""
         found: dict[int, tuple[int, int]] = {}
+        if not self.items:
+            return found
         seen = set()
         for end, (size, places) in self.automaton.iter(text):
             for number, offset in places:
@@ -141,8 +144,6 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
         return docs.select(id_col, text_col).mapInArrow(matches, schema)
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
     item_type = to_arrow_type(items.schema["item_id"].dataType)
     found = scan(0)
     for block in range(1, blocks):
