@@ -154,12 +154,17 @@ def _bands(n: int) -> tuple[int, ...]:
     return (band, band + 1) if 4 * n >= 3 * 2 ** (band + 1) else (band,)
 
 
+def _runs(batch: pa.RecordBatch, most: int = 256) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of few rows, since a set makes many rows."""
+    return (batch.slice(start, most) for start in range(0, batch.num_rows, most))
+
+
 def _each_set(sets: DataFrame, rows_of: Callable[[int, np.ndarray], Iterator[dict]], schema: str) -> DataFrame:
     """Rows made from each set; ``rows_of`` yields columns of equal length."""
     names = [column.split()[0] for column in schema.split(", ")]
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _runs(whole)):
             lists = batch.column(1)
             values, bounds = lists.flatten().to_numpy().view(np.uint64), np.cumsum([0, *(len(x) for x in lists)])
             found = [rows_of(k, values[a:b]) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True))]

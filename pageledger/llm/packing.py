@@ -29,7 +29,7 @@ from pageledger.llm.staging import staged
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 # Texts of these characters are split into words in the same way by either library.
 _UNUSUAL = re.compile("[^\t\n\r -~\u00a1-\u024f]")
 # White space that belongs to more than the words beside it.

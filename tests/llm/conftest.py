@@ -1,12 +1,7 @@
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
-os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(Path(__file__).resolve().parents[2]), os.environ.get("PYTHONPATH")]))
-
 ODD_TEXTS = [None, "", " \n\n ", "One", "é" * 50_000, "no end " * 20_000, "\u3000日本語\n\ttabs"]
 
 

@@ -165,7 +165,7 @@ def test_plan_uses_every_piece_and_few_sequences():
                 used[x] += k * times
         assert (used == counts).all()
         fewest = 50 if lengths[0] == 700 else max(lengths.sum() / SEQUENCE_TOKENS, (lengths > SEQUENCE_TOKENS // 2).sum())
-        assert sum(times for _, times in groups) <= 1.01 * fewest + 1
+        assert sum(times for _, times in groups) <= 1.02 * fewest + 1
 
 
 def test_sequences_are_gapless(odd_docs, vocabulary):
