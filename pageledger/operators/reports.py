@@ -119,41 +119,37 @@ def unpivot_dimensions(pv: DataFrame, dims: Sequence[str], extra: Sequence[str]
     return pv.select(*extra, F.inline(pairs))
 
 
-def overview_panels(pv: DataFrame, panels: Sequence[str] = OVERVIEW_PANELS, k: int = 8) -> DataFrame:
-    """Top ``k`` values by PV for each panel dimension, with the share of the panel's largest.
+def overview_panels(
+    pv: DataFrame, panels: Sequence[str] = OVERVIEW_PANELS, k: int = 8, metric: str = "pv"
+) -> DataFrame:
+    """Top ``k`` values by page views or visitors for each panel dimension, with the share of the panel's largest.
 
-    pct = 100 * pv / largest pv of the panel, 0 when that largest is 0.
+    pct = 100 * metric / largest metric of the panel, 0 when that largest is 0.
     """
     for d in panels:
         check_dimension(d)
-    counts = unpivot_dimensions(pv, panels).groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("pv"))
+    rows = unpivot_dimensions(pv, panels, ["visitor_id"] if metric == "uv" else [])
+    counts = rows.groupBy("dimension", "value").agg(metric_column(metric).alias(metric))
     label = F.coalesce(
         F.col("value"), F.when(F.col("dimension") == "referrer_domain", F.lit("(direct)")).otherwise(F.lit("(unknown)"))
     )
-    labelled = counts.select("dimension", label.alias("value"), "pv")
+    labelled = counts.select("dimension", label.alias("value"), metric)
     by_panel = Window.partitionBy("dimension")
     ranked = labelled.withColumn(
-        "rank", F.row_number().over(by_panel.orderBy(F.col("pv").desc(), F.col("value").asc()))
+        "rank", F.row_number().over(by_panel.orderBy(F.col(metric).desc(), F.col("value").asc()))
     ).where(F.col("rank") <= k)
-    top = F.max("pv").over(by_panel)
+    top = F.max(metric).over(by_panel)
     return ranked.select(
         "dimension",
         "value",
-        F.col("pv").cast("long").alias("pv"),
-        F.coalesce(F.try_divide(F.col("pv") * F.lit(100.0), top), F.lit(0.0)).alias("pct"),
+        F.col(metric).cast("long").alias(metric),
+        F.coalesce(F.try_divide(F.col(metric) * F.lit(100.0), top), F.lit(0.0)).alias("pct"),
     )
 
 
-def bounded_countries(countries: DataFrame) -> DataFrame:
-    """The caller's country table, one row per code, safe to broadcast.
-
-    Codes are ISO-2, so at most 676 distinct rows can survive the filter.
-    """
-    return (
-        countries.where(F.col("country").rlike("^[A-Z]{2}$"))
-        .dropDuplicates(["country"])
-        .select("country", "name", "lon", "lat")
-    )
+def distinct_countries(countries: DataFrame) -> DataFrame:
+    """The caller's country table, one row per code; any code may have a name and an anchor."""
+    return countries.dropDuplicates(["country"]).select("country", "name", "lon", "lat")
 
 
 def country_report(pv: DataFrame, countries: DataFrame, metric: str = "pv") -> DataFrame:
@@ -163,8 +159,8 @@ def country_report(pv: DataFrame, countries: DataFrame, metric: str = "pv") -> D
     when the table has no row or a NULL name; lon and lat are NULL then.
     """
     per_country = pv.groupBy("country").agg(metric_column(metric).alias(metric))
-    c = bounded_countries(countries).withColumnRenamed("country", "code")
-    joined = per_country.join(F.broadcast(c), per_country["country"] == c["code"], "left")
+    c = distinct_countries(countries).withColumnRenamed("country", "code")
+    joined = per_country.join(c, per_country["country"] == c["code"], "left")
     label = label_missing(F.col("country"), "country")
     return joined.select(
         label.alias("country"),
@@ -180,8 +176,8 @@ def country_map(pv: DataFrame, countries: DataFrame, metric: str = "uv") -> Data
     per_country = pv.where(F.col("country").isNotNull() & (F.col("country") != UNKNOWN_COUNTRY)).groupBy(
         "country"
     ).agg(metric_column(metric).alias(metric))
-    drawable = bounded_countries(countries).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    return per_country.join(F.broadcast(drawable), "country", "inner").select(
+    drawable = distinct_countries(countries).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    return per_country.join(drawable, "country", "inner").select(
         "country",
         F.coalesce(F.col("name"), F.col("country")).alias("name"),
         "lon",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pageledger.config import DIMENSIONS, missing_label
 from pageledger.operators.reports import unpivot_dimensions, with_total
+from pageledger.sources.session import shared_dir
 from pageledger.sources.tables import STAR_ID_COLUMNS
 
 # Largest dictionary slice that is broadcast to a join.
@@ -44,7 +45,9 @@ def dense_numbering(df: DataFrame, group: str, order: Sequence[str], partitions:
     """
     keys = [group, *order]
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    parted = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    # Both uses below must see the same partitions, so they are written once.
+    parted = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = parted.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*[F.col(k) for k in order]))
     )

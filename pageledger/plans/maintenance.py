@@ -46,14 +46,6 @@ def seal_days(store: AnalyticsStore, start: date, end: date) -> DataFrame:
     return store.rollup("site_daily").where(F.col("day").between(F.lit(start), F.lit(end)))
 
 
-def seal_site_days(store: AnalyticsStore, start: date, end: date) -> None:
-    """Seal only the site rollup of [start, end] (the rollup headline cards read)."""
-    pv = scan_range(store.pageviews(), DayRange(start, end))
-    store.replace_days("site_daily", rollups.site_daily(pv))
-    cov = store.coverage()
-    store.write_coverage(min(cov[0], start) if cov else start, max(cov[1], end) if cov else end)
-
-
 @dataclass(frozen=True)
 class RefreshResult:
     forward: DayRange | None

@@ -228,6 +228,11 @@ def overview_panels(spark: SparkSession, tables_dir: str, day_range: DayRange =
     return reports.overview_panels(rows)
 
 
+def overview_panels_visitors(spark: SparkSession, tables_dir: str, day_range: DayRange = LAST7) -> DataFrame:
+    """The overview panels with the metric switched to exact unique visitors."""
+    return reports.overview_panels(narrow(table(spark, tables_dir, "pageviews"), day_range), metric="uv")
+
+
 def _panels_sql(where: str) -> str:
     parts = " UNION ALL ".join(
         f"SELECT '{d}' AS dimension, coalesce({d}, '{'(direct)' if d == 'referrer_domain' else '(unknown)'}') AS value, count(*) AS pv FROM rows GROUP BY {d}"
@@ -243,6 +248,9 @@ SELECT dimension, value, pv, CASE WHEN top = 0 THEN 0.0 ELSE 100.0 * pv / top EN
 
 
 OVERVIEW_PANELS_SQL = _panels_sql(_LAST7_SQL)
+OVERVIEW_PANELS_VISITORS_SQL = OVERVIEW_PANELS_SQL.replace("count(*) AS pv", "count(DISTINCT visitor_id) AS uv").replace(
+    "pv", "uv"
+)
 
 
 def filtered_overview(spark: SparkSession, tables_dir: str, os_name: str = "iOS") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pageledger.config import UNKNOWN_COUNTRY
 from pageledger.functions.identity import minute_bucket
-from pageledger.operators.reports import bounded_countries
+from pageledger.operators.reports import distinct_countries
 
 
 def views(feed: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def country_counts(feed: DataFrame) -> DataFrame:
 
 def country_dots(counts: DataFrame, countries: DataFrame) -> DataFrame:
     """Counts of countries that can be drawn: a row with both coordinates, pv above 0."""
-    drawable = bounded_countries(countries).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    drawable = distinct_countries(countries).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     return (
         counts.where((F.col("pv") > 0) & (F.col("country") != UNKNOWN_COUNTRY))
         .join(F.broadcast(drawable), "country", "inner")

@@ -168,6 +168,10 @@ def _url_path(text: str) -> str | None:
     if not m:
         return None
     scheme, rest = m.group(1).lower(), u[m.end():]
+    if scheme == "file":
+        path = re.match(r"[^?#]*", rest).group(0).replace("\\", "/")
+        host, slash, path = path[2:].partition("/") if path.startswith("//") else ("", path[:1] == "/", path.removeprefix("/"))
+        return None if re.search(r"[\x00-\x20%:<>@\[\]^|]", host) else _encode(_dots(f"/{path}"))
     if scheme in _SPECIAL:
         head = re.match(r"[^?#]*", rest).group(0)
         rest = head.replace("\\", "/") + rest[len(head):]

@@ -27,7 +27,7 @@ def test_refresh_table(spark, sf001):
     for before, (forward, backward), after in cases:
         store = open_store(spark, sf001, "test-refresh")
         if before:
-            maintenance.seal_site_days(store, *before)
+            maintenance.seal_days(store, *before)
         result = maintenance.refresh_rollups(store, date(2024, 1, 31))
         assert (result.forward.start, result.forward.end) == forward
         if backward:
