@@ -11,11 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.operators.reports import visitor_window_counts
-from pageledger.sources.tables import UV_SNAPSHOT
 
 SUNDAY = 6
 
@@ -53,6 +52,8 @@ def uv_snapshot(pv: DataFrame, today: date, previous: Snapshot | None = None) ->
     due = all_time_due(today, previous)
     if due:
         windows["all"] = (None, None)
+    else:
+        pv = pv.where(F.col("day").between(*map(F.lit, windows["last30"])))
     counts = visitor_window_counts(pv, windows)
     if due:
         all_time, all_as_of = F.col("all_uv"), F.lit(today)
@@ -67,10 +68,6 @@ def uv_snapshot(pv: DataFrame, today: date, previous: Snapshot | None = None) ->
     )
 
 
-def empty_snapshot(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], UV_SNAPSHOT)
-
-
 CARD_COLUMNS = (
     "today_pv",
     "today_uv",

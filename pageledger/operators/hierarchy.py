@@ -93,3 +93,25 @@ def tree_leaves(
     )
     leaves = nodes.join(children, [nodes["depth"] == children["depth"]] + [nodes[k].eqNullSafe(children[k]) for k in keys], "left_anti")
     return leaves.select(*keys, "value")
+
+
+def nested_tree(pv: DataFrame, levels: Sequence[str], metric: str = "pv") -> DataFrame:
+    """Nested form of the tree: one row per root (key, value, dim, children), children nested the same way.
+
+    Lists run from largest to smallest value, then by key. They hold kept nodes
+    only, so their length is bounded by the tree's limits.
+    """
+    keys = [f"k{i}" for i in range(len(levels))]
+    nodes = tree_nodes(pv, levels, metric)
+    below = None
+    for depth in reversed(range(len(levels))):
+        parent = keys[:depth]
+        level = nodes.where(F.col("depth") == depth).select(*keys[: depth + 1], "value")
+        columns = [F.col(keys[depth]).alias("key"), "value", F.lit(levels[depth]).alias("dim")]
+        if below is not None:
+            level = level.join(below, keys[: depth + 1], "left")
+            columns.append("children")
+        if depth == 0:
+            return level.select(*columns)
+        ordered = F.sort_array(F.collect_list(F.struct((-F.col("value")).alias("rank"), keys[depth], F.struct(*columns).alias("node"))))
+        below = level.groupBy(*parent).agg(F.transform(ordered, lambda item: item["node"]).alias("children"))

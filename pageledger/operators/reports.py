@@ -24,10 +24,7 @@ from pageledger.config import (
 from pageledger.functions.labels import label_missing
 from pageledger.operators.filters import DayRange
 
-METRICS = ("pv", "uv")
 OVERVIEW_PANELS = ("referrer_domain", "path", "country", "browser", "os", "device_type")
-# Largest number of ISO-2 country codes (26 * 26); bounds a country table for broadcast.
-MAX_COUNTRY_CODES = 676
 
 
 def metric_column(metric: str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pageledger.config import DIMENSIONS, HIERARCHIES, missing_label
@@ -55,17 +55,32 @@ def month_of(day_col) -> F.Column:
     return (F.year(day_col) * 100 + F.month(day_col)).cast("int")
 
 
-def monthly_archive(pv: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """PV and exact UV per month, dimension and labelled value, plus ('total', '') per month.
-
-    Each dimension's PV sums to the month's total; UV is not additive.
-    """
+def _by_month(pv: DataFrame, dims: Sequence[str]) -> GroupedData:
+    """Rows grouped by month, dimension and labelled value, and by ('total', '') per month."""
     labelled = [
         F.struct(F.lit(d).alias("dimension"), F.coalesce(F.col(d), F.lit(missing_label(d))).alias("value"))
         for d in dims
     ]
     total = F.struct(F.lit("total").alias("dimension"), F.lit("").alias("value"))
     rows = pv.select(month_of(F.col("day")).alias("month"), "visitor_id", F.inline(F.array(total, *labelled)))
-    return rows.groupBy("month", "dimension", "value").agg(
+    return rows.groupBy("month", "dimension", "value")
+
+
+def monthly_archive(pv: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """PV and exact UV per month, dimension and labelled value, plus ('total', '') per month.
+
+    Each dimension's PV sums to the month's total; UV is not additive.
+    """
+    return _by_month(pv, dims).agg(
         F.count(F.lit(1)).cast("long").alias("pv"), F.count_distinct("visitor_id").cast("long").alias("uv")
     )
+
+
+def monthly_history(pv: DataFrame, monthly: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """PV per month, dimension and labelled value over the archive and the stored rows.
+
+    Late rows of an archived month add to it.
+    """
+    stored = _by_month(pv, dims).agg(F.count(F.lit(1)).alias("pv"))
+    both = monthly.select("month", "dimension", "value", "pv").unionByName(stored)
+    return both.groupBy("month", "dimension", "value").agg(F.sum("pv").alias("pv"))

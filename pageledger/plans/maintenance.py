@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pageledger.config import DIMENSIONS, HIERARCHIES
 from pageledger.operators import rollups
-from pageledger.operators.cards import Snapshot, uv_snapshot
+from pageledger.operators.cards import CARD_COLUMNS, Snapshot, summary_cards_sealed, uv_snapshot
 from pageledger.operators.filters import DayRange, scan_range
 from pageledger.operators.reports import unpivot_dimensions
 from pageledger.sources.store import AnalyticsStore
@@ -33,12 +33,15 @@ def seal_days(store: AnalyticsStore, start: date, end: date) -> DataFrame:
     """Recompute the three rollups of [start, end] from stored rows and replace those days.
 
     Coverage becomes [min(lo, start), max(hi, end)] and is written after the
-    rollups. Returns the site rollup rows written.
+    rollups. A retired dimension, and hierarchies with it, are left out.
+    Returns the site rollup rows written.
     """
     pv = scan_range(store.pageviews(), DayRange(start, end))
     site = rollups.site_daily(pv)
-    store.replace_days("dim_daily", rollups.dim_daily(pv))
-    store.replace_days("hier_daily", rollups.hier_daily(pv))
+    dims = [d for d in DIMENSIONS if d in pv.columns]
+    hierarchies = {name: levels for name, levels in HIERARCHIES.items() if set(levels) <= set(dims)}
+    store.replace_days("dim_daily", rollups.dim_daily(pv, dims))
+    store.replace_days("hier_daily", rollups.hier_daily(pv, hierarchies))
     store.replace_days("site_daily", site)
     cov = store.coverage()
     lo, hi = (min(cov[0], start), max(cov[1], end)) if cov else (start, end)
@@ -120,7 +123,8 @@ def apply_retention(store: AnalyticsStore, today: date, months: int = 6) -> Data
     """
     cutoff = retention_cutoff(today, months)
     old_rows = store.pageviews().where(F.col("day") < F.lit(cutoff))
-    fresh = rollups.monthly_archive(old_rows).checkpoint(eager=True)
+    dims = [d for d in DIMENSIONS if d in old_rows.columns]
+    fresh = rollups.monthly_archive(old_rows, dims).checkpoint(eager=True)
     months_done = [r["month"] for r in fresh.select("month").distinct().orderBy("month").collect()]
     if months_done:
         previous = store.monthly().where(F.col("month").isin(months_done))
@@ -137,6 +141,22 @@ def apply_retention(store: AnalyticsStore, today: date, months: int = 6) -> Data
     return store.monthly()
 
 
+def nightly_run(store: AnalyticsStore, today: date, months: int = 6) -> DataFrame:
+    """One night: refresh the rollups, take the visitor snapshot, apply retention.
+
+    Returns one row: coverage, stored rows and rollup days afterwards, and the cards.
+    """
+    refresh_rollups(store, today)
+    take_snapshot(store, today)
+    apply_retention(store, today, months)
+    lo, hi = store.coverage()
+    site = store.rollup("site_daily")
+    cards = summary_cards_sealed(store.pageviews(), site, store.monthly(), store.snapshot(), (lo, hi), today)
+    head = [F.lit(today).alias("run_day"), F.lit(lo).alias("min_day"), F.lit(hi).alias("max_day")]
+    counts = [F.lit(store.pageviews().count()).cast("long").alias("stored_rows"), F.lit(site.count()).cast("long").alias("site_days")]
+    return cards.select(*head, *counts, *CARD_COLUMNS)
+
+
 def retire_dimension(store: AnalyticsStore, dimension: str, new_fact_path: str) -> DataFrame:
     """Drop a dimension: its fact column, dictionary entries and archive rows.
 

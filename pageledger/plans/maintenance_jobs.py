@@ -8,6 +8,7 @@ maintenance step, and returns the table the step produced.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from pageledger.sources.session import new_run_dir, use_utc
 from pageledger.sources.store import AnalyticsStore
 from pageledger.sources.tables import table_path
 
+_JANUARY_SEALED = DayRange(date(2024, 1, 1), date(2024, 1, 28))
+
 
 def open_store(spark: SparkSession, tables_dir: str, label: str, root: str | None = None) -> AnalyticsStore:
     """A new store whose stored rows are the ``pageviews`` table of ``tables_dir``."""
@@ -117,6 +120,62 @@ def apply_retention(
     return maintenance.apply_retention(store, today, months)
 
 
+def nightly_run(
+    spark: SparkSession,
+    tables_dir: str,
+    nights: tuple[date, ...] = (date(2024, 1, 30), date(2024, 1, 31), date(2024, 2, 1)),
+    sealed: DayRange = DayRange(date(2023, 5, 1), date(2024, 1, 20)),
+) -> DataFrame:
+    """Successive nights over one store that gains each day's rows before its night; one row per night."""
+    use_utc(spark)
+    store = AnalyticsStore(spark, new_run_dir(spark, "nightly"))
+    rows = table(spark, tables_dir, "pageviews")
+    _copy_archive(store, spark, tables_dir)
+    store.append_pageviews(rows.where(F.col("day") <= F.lit(nights[0])))
+    maintenance.seal_days(store, sealed.start, sealed.end)
+    report = []
+    for before, night in zip((None, *nights), nights):
+        if before:
+            store.append_pageviews(rows.where((F.col("day") > F.lit(before)) & (F.col("day") <= F.lit(night))))
+        after = maintenance.nightly_run(store, night)
+        report.append(after.first())
+    return spark.createDataFrame(report, after.schema)
+
+
+def uv_snapshot(spark: SparkSession, tables_dir: str, today: date = REPORT_DAY) -> DataFrame:
+    """Write the nightly visitor snapshot of a store that has none yet; returns the snapshot table."""
+    return maintenance.take_snapshot(open_store(spark, tables_dir, "snapshot"), today)
+
+
+UV_SNAPSHOT_SQL = """
+SELECT DATE '2024-01-31' AS as_of,
+  count(DISTINCT visitor_id) FILTER (WHERE day BETWEEN DATE '2024-01-25' AND DATE '2024-01-31') AS last7d,
+  count(DISTINCT visitor_id) FILTER (WHERE day BETWEEN DATE '2024-01-02' AND DATE '2024-01-31') AS last30d,
+  count(DISTINCT visitor_id) AS all_time, DATE '2024-01-31' AS all_time_as_of
+FROM pageviews
+"""
+
+
+def routed_reports(spark: SparkSession, tables_dir: str, sealed: DayRange = _JANUARY_SEALED) -> DataFrame:
+    """Seven typical report requests over one store, each answered from the source that fits it."""
+    store = _sealed_through(spark, tables_dir, "routed", sealed)
+    span = DayRange(date(2024, 1, 20), date(2024, 1, 31))
+    requests = {
+        "referrer": {"dims": ["referrer_domain"]},
+        "device": {"dims": ["device_type", "device_vendor"]},
+        "pair": {"dims": ["country", "os"]},
+        "visitors": {"dims": ["browser"], "metric": "uv"},
+        "ios": {"dims": ["path"], "include": [("os", "iOS")]},
+        "early": {"dims": ["country"], "day_range": DayRange(date(2023, 12, 31), span.end)},
+        "tail": {"dims": ["country"], "day_range": DayRange(date(2024, 1, 29), span.end)},
+    }
+    answers = [
+        rollup_reads.routed_report(store, **({"day_range": span} | request)).select(F.lit(name).alias("request"), "*")
+        for name, request in requests.items()
+    ]
+    return reduce(DataFrame.unionByName, answers)
+
+
 def retire_dimension(spark: SparkSession, tables_dir: str, dimension: str = "device_model") -> DataFrame:
     """Retire one dimension from the fact table, dictionary and archive; returns the archive."""
     store = open_store(spark, tables_dir, "retire")
@@ -131,9 +190,6 @@ def _sealed_through(spark: SparkSession, tables_dir: str, label: str, sealed: Da
     return store
 
 
-_JANUARY_SEALED = DayRange(date(2024, 1, 1), date(2024, 1, 28))
-
-
 def breakdown_from_rollup(
     spark: SparkSession,
     tables_dir: str,

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from pageledger.operators import hierarchy, reports, rollups
 from pageledger.operators.cards import summary_cards as cards_from_rows
-from pageledger.operators.cards import uv_snapshot as snapshot_from_rows
 from pageledger.operators.filters import DayRange, include_filter as keep_matching
 from pageledger.operators.filters import exclude_filter as drop_matching
 from pageledger.operators.filters import narrow, resolve_range, scan_range as rows_in_range
@@ -288,20 +287,6 @@ FROM per JOIN countries c ON c.country = per.country WHERE c.lon IS NOT NULL AND
 """
 
 
-def uv_snapshot(spark: SparkSession, tables_dir: str, today: date = REPORT_DAY) -> DataFrame:
-    """Nightly visitor snapshot with no previous one: windows and all-time recomputed."""
-    return snapshot_from_rows(table(spark, tables_dir, "pageviews"), today)
-
-
-UV_SNAPSHOT_SQL = """
-SELECT DATE '2024-01-31' AS as_of,
-  count(DISTINCT visitor_id) FILTER (WHERE day BETWEEN DATE '2024-01-25' AND DATE '2024-01-31') AS last7d,
-  count(DISTINCT visitor_id) FILTER (WHERE day BETWEEN DATE '2024-01-02' AND DATE '2024-01-31') AS last30d,
-  count(DISTINCT visitor_id) AS all_time, DATE '2024-01-31' AS all_time_as_of
-FROM pageviews
-"""
-
-
 def summary_cards(spark: SparkSession, tables_dir: str, today: date = REPORT_DAY) -> DataFrame:
     """Headline cards with no sealed rollups and a snapshot taken today."""
     return cards_from_rows(table(spark, tables_dir, "pageviews"), table(spark, tables_dir, "monthly"), today)
@@ -386,6 +371,21 @@ MONTHLY_ARCHIVE_SQL = "WITH rows AS (SELECT *, CAST(strftime(day, '%Y%m') AS INT
     ]
 )
 
-# Keep the last-7-day default in one place for callers.
-DEFAULT_RANGE = LAST7
 
+def monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views per month and value of every dimension, over archived and stored months."""
+    return rollups.monthly_history(table(spark, tables_dir, "pageviews"), table(spark, tables_dir, "monthly"))
+
+
+MONTHLY_HISTORY_SQL = f"""
+SELECT month, dimension, value, CAST(sum(pv) AS BIGINT) AS pv FROM (
+  SELECT month, dimension, value, pv FROM monthly
+  UNION ALL SELECT month, dimension, value, pv FROM ({MONTHLY_ARCHIVE_SQL.replace(" WHERE day < DATE '2023-07-01'", "")}))
+GROUP BY ALL
+"""
+
+
+def hierarchy_nested(spark: SparkSession, tables_dir: str, day_range: DayRange = LAST28) -> DataFrame:
+    """Drill-down tree of page views in nested form: device types hold vendors, and those hold models."""
+    rows = narrow(table(spark, tables_dir, "pageviews"), day_range)
+    return hierarchy.nested_tree(rows, ["device_type", "device_vendor", "device_model"])

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from pageledger.config import HIERARCHIES, check_dimension
 from pageledger.functions.labels import label_missing
-from pageledger.operators.filters import DayRange, scan_range
-from pageledger.operators.reports import clamp_limit, daily_trend, metric_column, with_total
+from pageledger.operators.filters import DayRange, narrow, scan_range
+from pageledger.operators.reports import breakdown, clamp_limit, daily_trend, metric_column, with_total
+from pageledger.sources.store import AnalyticsStore
 
 
 @dataclass(frozen=True)
@@ -125,5 +126,33 @@ def trend_from_rollup(
     )
 
 
-def prefix_levels(hier: str, depth: int) -> Sequence[str]:
-    return HIERARCHIES[hier][:depth]
+def routed_report(
+    store: AnalyticsStore,
+    dims: Sequence[str],
+    day_range: DayRange,
+    metric: str = "pv",
+    include: Sequence[tuple[str, str]] = (),
+    exclude: Sequence[tuple[str, str]] = (),
+    limit: int = 10,
+) -> DataFrame:
+    """Top values or pairs from the cheapest source that can answer: (source, k0, k1, value, total).
+
+    Rollups hold page views of single dimensions and of the leading levels of
+    hierarchies, without filters, for ranges that start within coverage. All
+    else is counted from stored rows. Both give the same result.
+    """
+    coverage, rows = store.coverage(), store.pageviews()
+    hier = next((name for name, levels in HIERARCHIES.items() if list(levels[: len(dims)]) == list(dims)), None)
+    sealed = plan_ranges(day_range, coverage).sealed and metric == "pv" and not include and not exclude
+    source = "rollup" if sealed and (len(dims) == 1 or hier) else "raw"
+    if source == "raw":
+        found = breakdown(narrow(rows, day_range, include, exclude), dims, metric, limit)
+    elif len(dims) == 1:
+        found = breakdown_from_rollup(store.rollup("dim_daily"), rows, coverage, dims[0], day_range, limit)
+    else:
+        found = hierarchy_from_rollup(store.rollup("hier_daily"), rows, coverage, hier, len(dims), day_range, limit)
+    names = ["value"] if len(dims) == 1 else list(dims)
+    second = F.col(names[1]) if len(names) > 1 else F.lit(None).cast("string")
+    return found.select(
+        F.lit(source).alias("source"), F.col(names[0]).alias("k0"), second.alias("k1"), F.col(metric).alias("value"), "total"
+    )

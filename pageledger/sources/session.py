@@ -5,15 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and let JSON objects repeat a key.
 
     Stored timestamps are UTC instants; local days are derived with an explicit
-    zone, so the session zone must not shift them.
+    zone, so the session zone must not shift them. Browsers take the last value
+    of a repeated key.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
@@ -41,3 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/pageledger-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, written once to the shared folder and read back, so that later steps don't compute them again."""
+    path = new_run_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

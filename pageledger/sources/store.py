@@ -5,6 +5,7 @@ Layout under one root folder:
 - ``pageviews/``     fact rows, partitioned by day (or the caller's fact table)
 - ``site_daily/``, ``dim_daily/``, ``hier_daily/``  rollups, partitioned by day
 - ``monthly/``       archive, partitioned by month
+- ``late_rows/``     rows refused because their month is archived
 - ``coverage/``      one row (min_day, max_day): the sealed day range
 - ``uv_snapshot/``   one row: the nightly visitor snapshot
 - ``state/``         one row (fact_path, retained_from)
@@ -107,15 +108,37 @@ class AnalyticsStore:
         pv = pv.select(*[c for c in PAGEVIEWS.fieldNames() if c in pv.columns])
         return pv.where(F.col("day") >= F.lit(retained)) if retained else pv
 
+    def append_pageviews(self, rows: DataFrame) -> None:
+        """Add fact rows to the stored ones.
+
+        Rows of months that retention has archived can't join them any more:
+        they are kept apart in ``late_rows/``, where they can be reported.
+        """
+        fact_path, retained = self.state()
+        if retained:
+            rows.where(F.col("day") < F.lit(retained)).write.mode("append").parquet(self.path("late_rows"))
+            rows = rows.where(F.col("day") >= F.lit(retained))
+        rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(fact_path)
+
+    def late_rows(self) -> DataFrame:
+        """Rows refused because their month was archived before they came."""
+        return self._read("late_rows", PAGEVIEWS)
+
     def rollup(self, table: str) -> DataFrame:
         df = self._read(table, _ROLLUP_SCHEMAS[table])
         _, retained = self.state()
         return df.where(F.col("day") >= F.lit(retained)) if retained else df
 
     def replace_days(self, table: str, rows: DataFrame) -> None:
-        """Replace the day partitions present in ``rows`` (idempotent per day)."""
+        """Replace the day partitions present in ``rows`` (idempotent per day).
+
+        Large days are split over tasks by size. Rows are sorted within files,
+        so a report on one dimension skips most of a rollup.
+        """
+        order = [c for c in ("day", "dimension", "hier") if c in rows.columns]
         (
-            rows.repartition("day")
+            rows.hint("rebalance", "day")
+            .sortWithinPartitions(*order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
@@ -128,7 +151,8 @@ class AnalyticsStore:
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the month partitions present in ``rows`` of the archive."""
         (
-            rows.repartition("month")
+            rows.hint("rebalance", "month")
+            .sortWithinPartitions("month", "dimension")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month")
