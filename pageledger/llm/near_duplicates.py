@@ -18,11 +18,12 @@ out: those with more than a quarter of shingles that no other set has. To see
 that, a third of the hash universe is enough.
 
 In a group of sets with a signature, pairs are not spelled out. Every set is
-compared with the first set of most of its groups; those linked to it lie within
-a known distance of it, and the triangle inequality of the Jaccard distance then
-rules out most links between such clusters by their centres alone. Where it does
-not, members are compared with the other centre, and only those still too near
-with its members. Sets that links connect already are never compared again.
+compared with the first set of most of its groups, which connects most linked
+sets. Only sets that share a signature with another component are looked at
+again, by their shingles from rare to common: of two linked sets, the first
+shingle they share comes early enough in both to leave room for the overlap that
+a link takes. Sets that are alike but not linked rarely pass that bound, however
+many they are. Sets that links connect already are never compared again.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageledger.llm.arrow_text import hash_shingles, mix, slices
@@ -238,17 +239,13 @@ def plan_partitions(sets: DataFrame) -> dict[int, Partition]:
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the Jaccard ``distance`` and whether they are ``linked`` to pairs of set ids ``high`` and ``low``."""
+    """Add whether they are ``linked`` to pairs of set ids ``high`` and ``low``."""
     left = sets.select(F.col("id").alias("high"), F.col("n").alias("n_high"), F.col("shingles").alias("of_high"))
     right = sets.select(F.col("id").alias("low"), F.col("n").alias("n_low"), F.col("shingles").alias("of_low"))
     common = F.size(F.array_intersect("of_high", "of_low"))
     joined = pairs.join(left, "high").join(right, "low").withColumn("common", common)
     union = F.col("n_high") + F.col("n_low") - F.col("common")
-    return joined.select(*pairs.columns, (1 - F.col("common") / union).alias("distance"), (4 * F.col("common") >= 3 * union).alias("linked"))
-
-
-def _ordered(a: Column, b: Column) -> list[Column]:
-    return [F.greatest(a, b).alias("high"), F.least(a, b).alias("low")]
+    return joined.select(*pairs.columns, (4 * F.col("common") >= 3 * union).alias("linked"))
 
 
 def links(sets: DataFrame) -> DataFrame:
@@ -259,57 +256,49 @@ def links(sets: DataFrame) -> DataFrame:
     index = index.join(common, "signature").withColumn("nth", F.row_number().over(most_common)).where("nth > spare")
     index = staged(index.select("signature", "id"), "candidates")
     groups = index.groupBy("signature").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = index.join(groups, "signature")
-    votes = members.where("id > first").groupBy("id", "first").count()
+    votes = index.join(groups, "signature").where("id > first").groupBy("id", "first").count()
     star = votes.groupBy(F.col("id").alias("high")).agg(F.max(F.struct("count", (-F.col("first")).alias("low"))).alias("top"))
     star = compare(star.select("high", (-F.col("top.low")).alias("low")), sets).where("linked")
-    star = staged(star.select("high", "low", "distance"), "stars")
-    edges = star.select("high", "low")
-
-    # Clusters: every set has a centre, the first set it is linked to or itself, and a distance from there.
-    placed = sets.select("id").join(star.withColumnRenamed("high", "id"), "id", "left")
-    placed = placed.select("id", F.coalesce("low", "id").alias("centre"), F.coalesce("distance", F.lit(0.0)).alias("radius"))
-    placed = staged(with_component(placed, connected_components(edges), "id"), "clusters")
-    widest = placed.groupBy("centre").agg(F.max("radius").alias("width"))
-    centres = index.join(placed, "id").select("signature", "centre", "component").distinct()
-    mixed = centres.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    centres = centres.join(mixed.select("signature"), "signature")
-    one, two = centres.alias("one"), centres.alias("two")
-    apart = (F.col("one.signature") == F.col("two.signature")) & (F.col("one.component") < F.col("two.component"))
-    met = one.join(two, apart).select(*_ordered(F.col("one.centre"), F.col("two.centre"))).distinct()
-    met = staged(compare(met, sets), "centres")
-    edges = edges.unionByName(met.where("linked").select("high", "low"))
-
-    # Where two centres are too near to rule out a link between their clusters: members against the other centre.
-    component = connected_components(edges)
-    near = met.where("not linked").select(F.col("high").alias("centre"), F.col("low").alias("other"), "distance")
-    near = near.unionByName(near.select(F.col("other").alias("centre"), F.col("centre").alias("other"), "distance"))
-    near = near.join(widest.withColumnsRenamed({"centre": "other", "width": "other_width"}), "other")
-    near = near.where("distance - other_width <= 0.5").join(placed.drop("component"), "centre")
-    near = near.where("distance - other_width - radius <= 0.25 and other_width + radius > 0").select("id", "other").distinct()
-    near = _in_two_components(near, component)
-    probes = compare(near.select("id", "other", *_ordered(F.col("id"), F.col("other"))), sets)
-    probes = staged(probes, "probes")
-    edges = staged(edges.unionByName(probes.where("linked").select("high", "low")), "edges")
-
-    # What is still open: members against members.
-    rest = probes.where("not linked").select("id", F.col("other").alias("centre"), "distance")
-    rest = rest.join(placed.select(F.col("id").alias("other"), "centre", "radius").where("radius > 0"), "centre")
-    rest = _in_two_components(rest.where("distance - radius <= 0.25").select("id", "other").distinct(), connected_components(edges))
-    rest = compare(rest.select(*_ordered(F.col("id"), F.col("other"))).distinct(), sets)
-    return edges.unionByName(rest.where("linked").select("high", "low"))
-
-
-def with_component(rows: DataFrame, component: DataFrame, column: str, name: str = "component") -> DataFrame:
-    """Add the component of a column's sets; a set without links is its own."""
-    own = component.select(F.col("node").alias(column), F.col("component").alias("_least"))
-    return rows.join(own, column, "left").withColumn(name, F.coalesce("_least", column)).drop("_least")
+    edges = staged(star.select("high", "low"), "stars")
 
+    placed = staged(with_component(sets.select("id"), connected_components(edges), "id"), "placed")
+    members = index.join(placed, "id")
+    mixed = members.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    open_ids = members.join(mixed, "signature").select("id", "component").distinct()
+    pairs = staged(_pairs_with_room(sets.join(open_ids, "id")), "pairs")
+    return edges.unionByName(compare(pairs, sets).where("linked").select("high", "low"))
 
-def _in_two_components(pairs: DataFrame, component: DataFrame) -> DataFrame:
-    """The pairs (``id``, ``other``) that no chain of links connects yet."""
-    labelled = with_component(with_component(pairs, component, "id", "one"), component, "other", "two")
-    return labelled.where("one <> two").select("id", "other")
+
+def _pairs_with_room(sets: DataFrame) -> DataFrame:
+    """Pairs of sets in different components whose first common shingle leaves room for a link.
+
+    Shingles are ordered from rare to common. If a set of n has b shingles before
+    a common one, at most n - b are shared; a link to a set of m takes 3 (n + m) / 7,
+    so m is at most (4 n - 7 b) / 3, and at least 3 n / 4. Components are matched
+    first, so that members of one are never paired with each other.
+    """
+    shingles = sets.select("id", "n", "component", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.count("*").alias("owners"))
+    rare_first = Window.partitionBy("id").orderBy("owners", "shingle")
+    ranked = shingles.join(owners, "shingle").withColumn("before", F.row_number().over(rare_first) - 1).where("4 * before <= n")
+    ranked = ranked.where("owners > 1").select("shingle", "component", "id", "n", F.expr("(4 * n - 7 * before) / 3").alias("most"))
+    ranked = staged(ranked, "rare-shingles")
+    parts = ranked.groupBy("shingle", "component").agg(F.min("n").alias("n"), F.max("most").alias("most"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "shingle"))
+
+    fits = (F.col("n_a") <= F.col("most_b")) & (F.col("n_b") <= F.col("most_a"))
+    met = side(parts, "a").join(side(parts, "b"), "shingle").where(fits & (F.col("component_a") < F.col("component_b")))
+    met = met.select("shingle", "component_a", "component_b")
+    both = met.join(side(ranked, "a"), ["shingle", "component_a"]).join(side(ranked, "b"), ["shingle", "component_b"]).where(fits)
+    return both.select(F.greatest("id_a", "id_b").alias("high"), F.least("id_a", "id_b").alias("low")).distinct()
+
+
+def with_component(rows: DataFrame, component: DataFrame, column: str) -> DataFrame:
+    """Add the component of a column's sets; a set without links is its own."""
+    own = component.select(F.col("node").alias(column), F.col("component").alias("_least"))
+    return rows.join(own, column, "left").withColumn("component", F.coalesce("_least", column)).drop("_least")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
