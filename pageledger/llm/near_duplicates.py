@@ -290,8 +290,8 @@ def _pairs_with_room(sets: DataFrame) -> DataFrame:
 
     fits = (F.col("n_a") <= F.col("most_b")) & (F.col("n_b") <= F.col("most_a"))
     met = side(parts, "a").join(side(parts, "b"), "shingle").where(fits & (F.col("component_a") < F.col("component_b")))
-    met = met.select("shingle", "component_a", "component_b")
-    both = met.join(side(ranked, "a"), ["shingle", "component_a"]).join(side(ranked, "b"), ["shingle", "component_b"]).where(fits)
+    members = met.drop("n_a", "most_a").join(side(ranked, "a"), ["shingle", "component_a"]).where(fits)
+    both = members.drop("n_b", "most_b").join(side(ranked, "b"), ["shingle", "component_b"]).where(fits)
     return both.select(F.greatest("id_a", "id_b").alias("high"), F.least("id_a", "id_b").alias("low")).distinct()
 
 
