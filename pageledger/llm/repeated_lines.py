@@ -1,56 +1,95 @@
-"""Removal of passages that repeat across a corpus, by overlapping windows of three lines.
+"""Removal of passages that repeat across a corpus, by overlapping windows of three lines or sentences.
 
-Every run of three consecutive lines is hashed and grouped over all texts.
-The first occurrence of a window (lowest document id, then position) stays;
-every later one is removed, and overlapping removals merge. The first
-occurrence of any line is never removed, so no line vanishes from the corpus.
+A line of more than ``LONG_LINE`` characters is often a whole paragraph, so it
+is split at its sentence ends; a shorter line is one unit. Every run of three
+consecutive units is hashed and grouped over all texts. The first occurrence
+of a window (lowest document id, then position) stays; every later one is
+removed, and overlapping removals merge. The first occurrence of any unit is
+never removed, so none vanishes from the corpus.
 
-Blank lines are no part of windows and stay. A text of one or two lines forms
+Blank lines are no part of windows and stay. A text of one or two units forms
 a single window of them all, so whole copies of short texts go too.
 """
 
 from __future__ import annotations
 
+import re
+from hashlib import blake2b
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
+
+WINDOW_UNITS = 3
+LONG_LINE = 120
+# One or two letters before a full stop are mostly an initial or a title ("Mr. J. R. Smith") and end no sentence.
+SENTENCE_END = re.compile(r"""[.!?…。！？](?:(?<=[^\s.]{3}[.!?…])["'”’»)\]]?[ \t]|(?<=[。！？])[」』”’]?)""")
+
+
+def line_units(line: str) -> list[str]:
+    """The parts of a line that count as one unit each; joined, they give the line."""
+    if len(line) <= LONG_LINE:
+        return [line]
+    ends = [match.end() for match in SENTENCE_END.finditer(line)]
+    return [line[start:end] for start, end in zip([0, *ends], [*ends, len(line)], strict=True)]
 
-WINDOW_LINES = 3
 
+@F.arrow_udf(ArrayType(LongType()))
+def unit_hashes(texts: pa.Array) -> pa.Array:
+    """Hashes of the units with ink of each text, without the space around them."""
+    found, bounds = [], [0]
+    for text in texts:
+        for line in (text.as_py() or "").split("\n"):
+            found += [blake2b(ink.encode(), digest_size=8).digest() for unit in line_units(line) if (ink := unit.strip())]
+        bounds.append(len(found))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int64)))
 
-def line_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per window: ``doc``, ``nth`` (of its first line among the lines with ink) and two hashes."""
-    lines = F.filter(F.transform(F.split(F.col(text_col), "\\n"), F.trim), lambda line: line != "")
-    hashed = docs.select(F.col(id_col).alias("doc"), F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"))
-    last = F.greatest(F.size("lines") - WINDOW_LINES, F.lit(0))
+
+def unit_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per window: ``doc``, ``nth`` (of its first unit among the units with ink) and two hashes."""
+    # Spark copies a deterministic function into each filter that uses its result.
+    once = unit_hashes.asNondeterministic()
+    hashed = docs.select(F.col(id_col).alias("doc"), once(F.col(text_col)).alias("units"))
+    last = F.greatest(F.size("units") - WINDOW_UNITS, F.lit(0))
     windows = F.transform(
         F.sequence(F.lit(0), last),
-        lambda i: F.struct(i.alias("nth"), F.slice("lines", i + 1, WINDOW_LINES).alias("run")),
+        lambda i: F.struct(i.alias("nth"), F.slice("units", i + 1, WINDOW_UNITS).alias("run")),
     )
     return (
-        hashed.where(F.size("lines") > 0)
+        hashed.where(F.size("units") > 0)
         .select("doc", F.explode(windows).alias("w"))
         .select("doc", "w.nth", F.xxhash64("w.run").alias("hash"), F.hash("w.run").alias("check"))
     )
 
 
+def cut_units(text: str, gone: set[int]) -> str:
+    """The text without the given units with ink; a line goes whole if none of its units is left."""
+    kept, nth = [], 0
+    for line in text.split("\n"):
+        left, cut = [], False
+        for unit in line_units(line):
+            ink = bool(unit.strip())
+            if ink and nth in gone:
+                cut = True
+            else:
+                left.append(unit)
+            nth += ink
+        rest = "".join(left)
+        if not cut:
+            kept.append(line)
+        elif rest.strip():
+            kept.append(rest.rstrip())
+    return "\n".join(kept)
+
+
 @F.arrow_udf(StringType())
 def without_windows(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    """The texts without the lines of the windows that begin at the given lines with ink."""
+    """The texts without the windows that begin at the given units with ink."""
     out = []
     for text, starts in zip(texts.to_pylist(), removed.to_pylist(), strict=True):
-        if text is None:
-            out.append(None)
-            continue
-        gone = {start + k for start in starts for k in range(WINDOW_LINES)}
-        kept, nth = [], 0
-        for line in text.split("\n"):
-            inked = bool(line.strip(" "))
-            if not (inked and nth in gone):
-                kept.append(line)
-            nth += inked
-        out.append("\n".join(kept))
+        out.append(None if text is None else cut_units(text, {start + k for start in starts for k in range(WINDOW_UNITS)}))
     return pa.array(out, pa.string())
 
 
@@ -61,7 +100,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     with a null id or text pass unchanged, and so does an empty table. Equal
     ids count as one document.
     """
-    windows = line_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
+    windows = unit_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     place = F.struct("doc", "nth")
     repeated = (
         windows.groupBy("hash", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")

@@ -128,3 +128,14 @@ def test_repeated_lines_keep_rows_and_columns(odd_docs):
     found = drop_repeated_lines(odd_docs)
     assert found.columns == odd_docs.columns and found.count() == odd_docs.count()
     assert drop_repeated_lines(odd_docs.where("false")).count() == 0
+
+
+def test_passages_within_long_lines_go(make_docs):
+    """Invented sentences; the passage lies within one paragraph of each text, with other sentences around it."""
+    def sentences(topic):
+        return [f"Sentence {k} of the {topic} goes on for a while with words." for k in ("one", "two", "three", "four")]
+
+    passage, own, other = (" ".join(sentences(topic)) for topic in ("passage", "first text", "second text"))
+    texts = [f"{own} {passage}\nend", f"{other} {passage} {own[:50]}\n\nlast", f"{other[:60]}\n  \n{passage}\nlast", f"By Mr. J. R. Smith. {other[:110]}", f"By Mr. J. R. Jones. {own[:110]}"]
+    found = [r["text"] for r in drop_repeated_lines(make_docs(texts)).orderBy("doc_id").collect()]
+    assert found == [texts[0], f"{other} {own[:50]}\n\nlast", f"{other[:60]}\n  \nlast", *texts[3:]]
