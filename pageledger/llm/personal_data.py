@@ -5,8 +5,8 @@ a model that scores whole candidate spans: features describe a span's shape,
 digit count, check digits and the word before it, not single characters. Spans
 have at most ``MAX_ATOMS`` atoms (words, numbers, marks or spaces), and dynamic
 programming chooses boundaries and kinds of a stretch of text jointly. Only
-stretches of words with a digit or an ``@`` are looked at, since no other span
-is a candidate.
+stretches of words with a digit, an ``@`` or an "(at)" are looked at, since no
+other span is a candidate.
 
 The model is fitted when first used, on made-up examples of each kind and of
 harmless numbers, by the likelihood of their labels.
@@ -27,14 +27,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 KINDS = ("email", "ip", "card", "phone", "iban", "secret")
-MAX_ATOMS = 12
+# Atoms of the longest entity of each kind: an address of three names, "(at)" and five domain parts with a hyphen each
+# side, 15 digits in pairs with signs between them, 34 characters in groups of four.
+LONGEST = {"email": 21, "ip": 7, "card": 9, "phone": 18, "iban": 17, "secret": 12}
+MAX_ATOMS = max(LONGEST.values())
+# What follows the check digits of an IBAN by country: numbers of digits (n), letters (a) or either (c).
+IBAN_FORMS = {
+    "AT": "n16", "BE": "n12", "CH": "n5c12", "CZ": "n20", "DE": "n18", "DK": "n14", "ES": "n20", "FI": "n14", "FR": "n10c11n2",
+    "GB": "a4n14", "GR": "n7c16", "HU": "n24", "IE": "a4n14", "IT": "a1n10c12", "LC": "a4c24", "LU": "n3c13", "MT": "a4n5c18",
+    "NL": "a4n10", "NO": "n11", "PL": "n24", "PT": "n21", "RO": "a4c16", "SE": "n20", "SK": "n20",
+}
+IBAN_LENGTHS = {country: 4 + sum(map(int, re.findall("[0-9]+", form))) for country, form in IBAN_FORMS.items()}
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TRACE = re.compile(r"[0-9@]")
+TRACE = re.compile(r"[0-9@(\[](?:(?<=[0-9@])|[aA][tT][)\]])")
+AT_SIGN = re.compile(r"[(\[][aA][tT][)\]]")
+ADDRESS = re.compile(r"[\w.%+-]+ ?(?:@|[(\[][aA][tT][)\]]) ?[\w-]+(?:\.[\w-]+)+")
+# From the last character of one part of a word to the next part.
+INSIDE = re.compile(r"[\w.%+-][.%+-]?\w")
 ATOM = re.compile(r"[^\W_]+|\s|[^\s\w]|_")
 
 
@@ -74,11 +88,20 @@ def base_spans(text: str) -> list[Span]:
 
 
 def stretches(text: str) -> Iterator[tuple[int, int, str]]:
-    """Runs of neighbouring words with a digit or ``@``: start, end and the last word with letters before them."""
+    """Runs of neighbouring words with a digit, ``@`` or "(at)": start, end and the last word with letters before them.
+
+    An "(at)" that stands alone takes in the words on both sides.
+    """
+    words = list(re.finditer(r"\S+", text))
+    traced = [TRACE.search(word[0]) is not None for word in words]
+    if AT_SIGN.search(text):
+        for k in [k for k, word in enumerate(words) if AT_SIGN.fullmatch(word[0])]:
+            traced[max(k - 1, 0) : k + 2] = [True] * len(traced[max(k - 1, 0) : k + 2])
     start = end = -1
     cue = before = ""
-    for word in re.finditer(r"\S+", text):
-        if TRACE.search(word[0]) or (start >= 0 and word.start() == end + 1 and word[0] in ("(at)", "[at]", "-")):
+    for word, trace in zip(words, traced, strict=True):
+        # Some countries' account numbers have groups of letters only.
+        if trace or (start >= 0 and word.start() == end + 1 and re.fullmatch("-|[A-Z]{4}", word[0])):
             if start >= 0 and word.start() == end + 1:
                 end = word.end()
                 continue
@@ -103,8 +126,11 @@ def span_features(text: str, cue: str) -> list[str]:
         out.append(f"check digit {luhn(digits)}")
     if re.fullmatch(r"[0-9A-Za-z_-]{20,}", text) and digits and letters:
         out.append("long mixed word")
-    if re.fullmatch(r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{2,4}){3,8}", text):
+    if re.fullmatch(r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?", text):
         out.append("country code and groups")
+        if len(text.replace(" ", "")) == IBAN_LENGTHS.get(text[:2]):
+            return ["country code, groups and length of its country"]
+    out.append(f"address {ADDRESS.fullmatch(text) is not None}")
     return out
 
 
@@ -118,20 +144,33 @@ def made_up_examples(count: int = 320, seed: int = 7) -> list[tuple[str, str, li
     def word(n: int = 6) -> str:
         return "".join(pick.choices("abcdefghijklmnoprstuvwz", k=pick.randint(3, n)))
 
+    def name(most: int) -> str:
+        return pick.choice(".-_").join(word() + pick.choice(["", "", digits(2)]) for _ in range(pick.randint(1, most)))
+
+    def address() -> str:
+        domain = ".".join([*(word() + pick.choice(["", "", digits(1), f"-{word()}"]) for _ in range(pick.randint(1, 3))), pick.choice(["com", "org", "net", "de"])])
+        return name(3) + pick.choice(["@", " (at) ", " [at] ", "(at)"]) + domain
+
+    def iban() -> str:
+        country = pick.choice(list(IBAN_FORMS))
+        signs = {"n": "0123456789", "a": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "c": "0123456789" * 5 + "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+        number = country + digits(2) + "".join("".join(pick.choices(signs[sign], k=int(n))) for sign, n in re.findall("([nac])([0-9]+)", IBAN_FORMS[country]))
+        return pick.choice([number, *[" ".join(number[k : k + 4] for k in range(0, len(number), 4))] * 3])
+
     def card() -> str:
         body = pick.choice("3456") + digits(14)
         number = next(body + d for d in "0123456789" if luhn(body + d))
         return pick.choice([number, " ".join(number[k : k + 4] for k in range(0, 16, 4))])
 
     makers = {
-        "email": lambda: (word(), f"{word()}{pick.choice(['.', '_', ''])}{digits(2)}{pick.choice(['@', '@', ' (at) ', ' [at] '])}{word()}{digits(1)}.{pick.choice(['com', 'org', 'net'])}"),
+        "email": lambda: (word(), address()),
         "ip": lambda: (word(), ".".join(str(pick.randint(0, 255)) for _ in range(4))),
         "card": lambda: (pick.choice(["card", word()]), card()),
         "phone": lambda: (
             pick.choice(["phone", "tel", "call", "mobile"]),
             pick.choice([f"+{digits(2)} {digits(3)} {digits(7)}", f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}"]),
         ),
-        "iban": lambda: (pick.choice(["iban", "account", word()]), f"{pick.choice(['DE', 'FR', 'ES'])}{digits(2)} {digits(4)} {digits(4)} {digits(4)} {digits(4)} {digits(2)}"),
+        "iban": lambda: (pick.choice(["iban", "account", word()]), iban()),
         "secret": lambda: (pick.choice(["token", "key", "secret", "password"]), "".join(pick.choices("0123456789abcdef", k=pick.choice([32, 40, 64])))),
     }
     def failing_card() -> str:
@@ -148,6 +187,7 @@ def made_up_examples(count: int = 320, seed: int = 7) -> list[tuple[str, str, li
         lambda: f"{word()}{digits(pick.randint(1, 4))}",
         lambda: f"{digits(2)}:{digits(2)}",
         lambda: f"v{digits(1)}.{digits(2)}.{digits(1)}",
+        lambda: f"{word()} (at) {word()}",
     )
     out = []
     for k in range(count):
@@ -172,6 +212,10 @@ class Lattice:
                 if span[0].isspace() or span[-1].isspace() or not TRACE.search(span):
                     continue
                 names = span_features(span, cue)
+                if start and INSIDE.match(text, start - 1):
+                    names.append("starts inside a word")
+                if INSIDE.match(text, self.atoms[j - 1][1] - 1):
+                    names.append("ends inside a word")
                 ids = [known.setdefault(n, len(known)) for n in names] if learn else [known[n] for n in names if n in known]
                 self.edges.append((i, j))
                 self.features.append(ids)

@@ -74,9 +74,31 @@ def test_modelled_spans():
 
     assert kinds('token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"') == ["secret"]
     assert kinds("call 030-555-0199 now") == ["phone"]
+    assert kinds("meet us (at) noon or [at] home") == []
     assert kinds("version 3.10.2 of 2024-01-31, 4.0 and 12,500") == []
 
 
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [
+        ("email", "anna (at) example.com"),
+        ("email", "anna42 (at) example.com"),
+        ("email", "anna[at]example.org"),
+        ("email", "john.smith (at) mail.example.com"),
+        ("iban", "FR14 2004 1010 0505 0001 3M02 606"),
+        ("iban", "IT60 X054 2811 1010 0000 0123 456"),
+        ("iban", "PL61 1090 1014 0000 0712 1981 2874"),
+        ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
+        ("iban", "GB29 NWBK 6016 1331 9268 19"),
+        ("iban", "DE89 3704 0044 0532 0130 00"),
+    ],
+)
+def test_modelled_spans_are_whole(kind, value):
+    """Addresses are invented; account numbers are the published examples of their format."""
+    for before, after in (("write to ", " today"), ("Contact: ", "."), ("", "")):
+        assert find_spans(before + value + after)[1] == [(kind, len(before), len(before) + len(value))]
+
+
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies, really.</div><article><h1>Head &amp; tail</h1><p>One,  two
 three.<p>Second <b>block</b>.<aside>Side</aside></article><div id="comments"><p>Nice, very nice post!</p></div>
