@@ -2,8 +2,9 @@
 
 Paragraphs earn points for length and commas and pass them to their ancestors,
 less with each step; containers are discounted by their share of link text.
-The best container and those siblings that look like part of the article are
-kept. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
+An article or main element around the best container is kept, with siblings
+that look like part of it. On pages without one, all text outside the best
+container is kept too, however short, unless a quarter of it is links. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
 reader comments are known by their tags, roles and class names and never count.
 """
 
@@ -132,7 +133,7 @@ class Tree:
         flush()
 
     def main_blocks(self) -> list[str]:
-        """The blocks of the best container and of siblings that belong to it."""
+        """The blocks of the best container and of the elements around it that belong to it."""
         count = len(self.tags)
         points, size, linked = [0.0] * count, [0] * count, [0] * count
         for holder, text, in_links in self.blocks:
@@ -150,22 +151,26 @@ class Tree:
             linked[self.parents[node]] += linked[node]
         score = [p * (1 - k / s) if s else 0.0 for p, k, s in zip(points, linked, size, strict=True)]
         best = max(range(count), key=score.__getitem__)
-        node = best
+        node, around = best, set()
         while node:
             if self.tags[node] in ("article", "main"):
-                best = node
+                best, around = node, set()
                 break
             node = self.parents[node]
+            around.add(node)
         kept = [False] * count
         kept[best] = True
         for node in range(1, count):
-            if kept[self.parents[node]] and self.parents[node] != node:
+            parent = self.parents[node]
+            plain = size[node] and linked[node] < size[node] / 4
+            if kept[parent]:
                 kept[node] = True
-            elif best and self.parents[node] == self.parents[best]:
-                plain = size[node] and linked[node] < size[node] / 4
+            elif parent in around and node not in around:
+                kept[node] = kept[node] or bool(plain)
+            if best and parent == self.parents[best]:
                 paragraph = self.tags[node] in PARAGRAPH and plain and (size[node] >= 80 or self.tags[node] in ("h1", "h2"))
                 kept[node] = kept[node] or score[node] >= max(3, score[best] / 5) or bool(paragraph)
-        return [text for holder, text, _ in self.blocks if kept[holder]]
+        return [text for holder, text, in_links in self.blocks if kept[holder] or (holder in around and in_links < len(text) / 4)]
 
 
 def main_text(page: str | None) -> str:

@@ -115,6 +115,15 @@ def test_main_text(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in rows)
 
 
+def test_short_sections_of_a_page_without_article():
+    """Also if the long section's text lies deeper, or the short text is in no paragraph."""
+    long = "<p>" + "One, two, three, and many more words of the long section. " * 5 + "</p>"
+    menu = "<div><a href=/a>Home</a> <a href=/b>About</a></div>"
+    page = f"<body>{menu}<div><section><p>Short start.</p></section><section><div>{long * 5}</div></section>Loose text.<div>Short end.</div></div></body>"
+    blocks = main_text(page).split("\n\n")
+    assert [blocks[0], *blocks[-2:]] == ["Short start.", "Loose text.", "Short end."] and len(blocks) == 8
+
+
 def test_licences(spark, make_docs, odd_docs):
     mit = next(text for name, text in KNOWN_TEXTS if name == "MIT" and "WARRANTY" in text)
     docs = make_docs([f"Copyright (c) 2020 A. Body\n{mit.upper()}", "intro\nreleased under the mit licence\nend", "MIT, not a licence"])
