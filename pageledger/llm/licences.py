@@ -4,13 +4,16 @@ A text is normalised (case, punctuation, white space, copyright lines,
 equivalent spellings) and hashed; the digest is looked up among the digests of
 known licence texts, which are normalised in the same way. Looked up are each
 whole document and each of its lines, so that licence files as well as licence
-notices within other texts are found.
+notices within other texts are found. The longer standard texts lie in
+``licence_texts``, one file per SPDX identifier.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from hashlib import blake2b
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -80,8 +83,11 @@ SAME_WORDS: dict[str, str] = {
     "favour": "favor",
     "merchantibility": "merchantability",
     "v": "version",
+    "https": "http",
 }
-_COPYRIGHT_LINE = re.compile(r"\s*(?:copyright\s*(?:\(c\)|©|\d)|\(c\)\s|©)", re.IGNORECASE)
+_COPYRIGHT_LINE = re.compile(r"\s*(?:copyright\s*(?:\(c\)|©|\d)|\(c\)\s|©|all rights reserved\W*$)", re.IGNORECASE)
+TITLE_WORDS = 12
+_END_OF_TERMS = re.compile(r"^\s*END OF TERMS AND CONDITIONS\s*$", re.MULTILINE)
 _SEPARATORS = re.compile(r"[\W_]+")
 
 
@@ -112,9 +118,26 @@ def digests(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.binary()))
 
 
-def known_digests(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN_TEXTS) -> DataFrame:
-    """One row per known text: its digest and the licence it stands for."""
-    rows = {(whole_digest(canonical_lines(text)), licence) for licence, text in texts}
+def standard_texts() -> tuple[tuple[str, str], ...]:
+    """Whole licence texts by SPDX identifier."""
+    texts = [f for f in files("pageledger.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    return tuple((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in texts)
+
+
+def usual_forms(text: str) -> Iterator[str]:
+    """A licence with and without its title lines, and with and without the advice that follows its terms."""
+    end = _END_OF_TERMS.search(text)
+    for form in (text, text[: end.end()], text[: end.start()]) if end else (text,):
+        yield form
+        paragraphs = re.split(r"\n\s*\n", form.strip())
+        while len(paragraphs) > 1 and len(paragraphs[0].split()) <= TITLE_WORDS:
+            yield "\n".join(paragraphs := paragraphs[1:])
+
+
+def known_digests(spark: SparkSession, texts: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """One row per form of a known text (all that are shipped by default): its digest and the licence it stands for."""
+    texts = (*KNOWN_TEXTS, *standard_texts()) if texts is None else texts
+    rows = {(whole_digest(canonical_lines(form)), licence) for licence, text in texts for form in usual_forms(text)}
     return spark.createDataFrame(sorted(rows), "digest binary, licence string")
 
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from pageledger.llm import jobs
 from pageledger.llm.decontamination import best_match, find_items
 from pageledger.llm.language import identify, train
-from pageledger.llm.licences import KNOWN_TEXTS, known_digests, scan_licences
+from pageledger.llm.licences import KNOWN_TEXTS, known_digests, scan_licences, standard_texts
 from pageledger.llm.main_text import extract_main_text, main_text
 from pageledger.llm.packing import SEQUENCE_TOKENS, WordCache, pack, plan_packing
 from pageledger.llm.personal_data import find_spans, luhn
@@ -132,6 +132,17 @@ def test_licences(spark, make_docs, odd_docs):
     assert scan_licences(odd_docs, known_digests(spark)).count() == 0
 
 
+def test_whole_licence_texts(spark, make_docs):
+    """Every standard text, the Apache licence without its title and advice, and the MIT licence without its title."""
+    known = dict(standard_texts())
+    apache = known["Apache-2.0"]
+    apache = apache[apache.index("TERMS AND CONDITIONS FOR USE") : apache.index("END OF TERMS")]
+    mit = next(text for name, text in KNOWN_TEXTS if name == "MIT" and "WARRANTY" in text).removeprefix("MIT License")
+    found = scan_licences(make_docs([*known.values(), apache, mit]), known_digests(spark)).where("whole_text").orderBy("doc_id").collect()
+    assert [r["licence"] for r in found] == [*known, "Apache-2.0", "MIT"]
+    assert {"Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0"} <= set(known)
+
+
 def test_url_verdicts(spark):
     pick = random.Random(4)
     hosts = ["example.net", "a.example.net", "example.org", "B.Example.COM", "net", "badexample.com", ""]
