@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from pageledger.llm.arrow_text import hash_shingles, hash_words
 from pageledger.llm.components import connected_components
 from pageledger.llm.fingerprints import fingerprint, fingerprint_texts, likeness
@@ -66,6 +67,12 @@ def test_groups_of_an_empty_table(make_docs):
     assert near_duplicate_groups(make_docs(["a"]).where("false")).count() == 0
 
 
+def test_repeated_rows_are_kept_once(spark, make_docs):
+    docs = make_docs(["one text", "another text", "one text"])
+    kept = keep_one_of_near_duplicates(spark, docs.union(docs), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2] and kept.columns == docs.columns
+
+
 def test_linked_sets_share_a_signature():
     """Also with segments exchanged, as long as the plan has no negative slack."""
     random_ = np.random.default_rng(5)
