@@ -1,8 +1,9 @@
 """Named corpus jobs: ``(spark, tables_dir) -> DataFrame``, over whole tables.
 
 ``tables_dir`` holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ...),
-``benchmark.parquet`` (``item_id``, ``text``) and ``pages.parquet``
-(``page_id``, ``url``, ``html``).
+``benchmark.parquet`` (``item_id``, ``text``), ``pages.parquet``
+(``page_id``, ``url``, ``html``) and ``embeddings.parquet`` (``vec_id``,
+``embedding``).
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pageledger.llm.near_duplicates import near_duplicate_groups
 from pageledger.llm.packing import pack
 from pageledger.llm.personal_data import joined, personal_data
 from pageledger.llm.repeated_lines import drop_repeated_lines
+from pageledger.llm.staging import staged
 from pageledger.llm.url_filter import judge_urls
+from pageledger.llm.whitening import fit_whitening, identity_error, is_finite_vector, scores
 
 # Hosts and folders with their verdicts; the longest that fits a URL counts.
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -93,3 +96,31 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages that repeat earlier ones."""
     return drop_repeated_lines(documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every embedding on the eight strongest components, scaled to unit variance.
+
+    Entries count in steps of 1/1024, so means and distances from them are exact.
+    ``deviation`` is the squared distance from the mean times the squared number
+    of vectors; it is null where it exceeds a long, which takes about a million vectors.
+    """
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet").where(is_finite_vector(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000)
+    vectors = staged(rows.select("vec_id", steps.alias("vector")), "vectors")
+    fitted = fit_whitening(vectors, "vector")
+    error = identity_error(vectors, "vector", fitted)
+    sums = F.array(*(F.lit(total) for total in fitted.sums)).cast("array<long>")
+    distances = F.zip_with("vector", sums, lambda x, total: (x * fitted.count - total).cast("decimal(19,0)"))
+    squares = F.aggregate(distances, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    explained = F.array(*(F.lit(float(e / fitted.total_variance)) for e in fitted.variances)).cast("array<double>")
+    scored = vectors.select("vec_id", squares.try_cast("long").alias("deviation"), scores(fitted)(F.col("vector")).alias("scores"))
+    return scored.select("vec_id", "deviation", F.posexplode("scores").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
