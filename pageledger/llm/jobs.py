@@ -21,6 +21,7 @@ from pageledger.llm.near_duplicates import near_duplicate_groups
 from pageledger.llm.packing import pack
 from pageledger.llm.personal_data import joined, personal_data
 from pageledger.llm.repeated_lines import drop_repeated_lines
+from pageledger.llm.repeated_passages import drop_repeated_passages
 from pageledger.llm.staging import staged
 from pageledger.llm.url_filter import judge_urls
 from pageledger.llm.whitening import fit_whitening, identity_error, is_finite_vector, scores
@@ -124,3 +125,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.get(explained, F.col("at")).alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, those in passages that occur earlier, and a digest of the text that is left."""
+    kept = drop_repeated_passages(documents(spark, tables_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
