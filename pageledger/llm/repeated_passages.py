@@ -232,7 +232,7 @@ def _symbol_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch.filter(batch.column("doc").is_valid()), "text"):
             yield _rows(part, Passages(part.column("text")).window_rows(part.column("known")))
 
 
@@ -270,7 +270,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # Long symbols tell where they occur first; short ones only matter if they occur once.
     known = _first_places(real.mapInArrow(_symbol_rows, kind), "known", (F.col("place") % TURNS > 0) | (F.col("times") == 1))
     joined = texts.join(known, "doc", "left")
-    windows = joined.where("doc is not null").mapInArrow(_window_rows, kind)
+    # No filter here: both uses of ``joined`` then share one shuffle of the texts.
+    windows = joined.mapInArrow(_window_rows, kind)
     found = joined.join(_first_places(windows, "firsts"), "doc", "left")
     cleaned = _cleaned.asNondeterministic()("doc", "text", "known", "firsts")
     rows = found.select("doc", cleaned.alias("cleaned"))
