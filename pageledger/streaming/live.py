@@ -1,15 +1,15 @@
 """Live views over the relayed event feed.
 
 Only rows of type 'pageview' are views; each delivered message counts, copies
-included. Running aggregates run in update mode into batch logs (see
-``sinks``), and the final views are read from the latest row of each key.
+included. Running aggregates run in update mode (see ``sinks``), and the final
+views are read from the latest row of each key.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pageledger.config import UNKNOWN_COUNTRY
@@ -40,16 +40,28 @@ def totals_from_counts(counts: DataFrame) -> DataFrame:
 # --- one-minute timeline --------------------------------------------------------
 
 
-def minute_counts(feed: DataFrame, horizon: str = "30 minutes") -> DataFrame:
-    """Views and exact distinct visitors per epoch-aligned UTC minute.
+def minute_visitors(feed: DataFrame, horizon: str = "30 minutes") -> DataFrame:
+    """Views per epoch-aligned UTC minute and visitor.
 
-    The watermark lets minutes older than ``horizon`` behind the newest view
-    be evicted; they never fall in the last 30 minutes.
+    Each visitor of a minute is a row of state, so no state grows with a
+    minute's visitors. The watermark lets minutes older than ``horizon`` behind
+    the newest view be evicted; they never fall in the last 30 minutes.
     """
     v = views(feed).withWatermark("ts", horizon)
-    return v.groupBy(F.window("ts", "1 minute")).agg(
-        F.count(F.lit(1)).alias("pv"), F.size(F.collect_set("visitor_id")).alias("uv")
-    ).select(F.col("window.start").alias("minute"), "pv", "uv")
+    counts = v.groupBy(F.window("ts", "1 minute"), "visitor_id").agg(F.count(F.lit(1)).alias("views"))
+    return counts.select(F.col("window.start").alias("minute"), "visitor_id", "views")
+
+
+def last_minutes(visitors: DataFrame, span: int = 30) -> DataFrame:
+    """The rows of the ``span`` minutes ending at the newest."""
+    newest = visitors.agg(F.max("minute").alias("newest"))
+    since = F.col("newest") - F.make_interval(mins=F.lit(span - 1))
+    return visitors.join(F.broadcast(newest), F.col("minute") >= since).drop("newest")
+
+
+def minutes_from_visitors(visitors: DataFrame) -> DataFrame:
+    """Views and distinct visitors per minute, from one row per minute and visitor."""
+    return visitors.groupBy("minute").agg(F.sum("views").alias("pv"), F.count(F.lit(1)).alias("uv"))
 
 
 def timeline_from_minutes(spark: SparkSession, minutes: DataFrame, span: int = 30) -> DataFrame:
@@ -88,18 +100,27 @@ def top_paths(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def view_country() -> Column:
+    """A view's country; NULL or empty is 'XX'."""
+    return F.when(F.coalesce(F.col("country"), F.lit("")) == "", F.lit(UNKNOWN_COUNTRY)).otherwise(F.col("country"))
+
+
 def country_counts(feed: DataFrame) -> DataFrame:
     """Running views per country, a NULL or empty country as 'XX'."""
-    country = F.when(F.coalesce(F.col("country"), F.lit("")) == "", F.lit(UNKNOWN_COUNTRY)).otherwise(F.col("country"))
-    return views(feed).groupBy(country.alias("country")).agg(F.count(F.lit(1)).alias("pv"))
+    return views(feed).groupBy(view_country().alias("country")).agg(F.count(F.lit(1)).alias("pv"))
+
+
+def drawable_countries(countries: DataFrame) -> DataFrame:
+    """Known countries with both coordinates."""
+    known = distinct_countries(countries).where(F.col("country") != UNKNOWN_COUNTRY)
+    return known.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
 
 
 def country_dots(counts: DataFrame, countries: DataFrame) -> DataFrame:
     """Counts of countries that can be drawn: a row with both coordinates, pv above 0."""
-    drawable = distinct_countries(countries).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     return (
-        counts.where((F.col("pv") > 0) & (F.col("country") != UNKNOWN_COUNTRY))
-        .join(F.broadcast(drawable), "country", "inner")
+        counts.where(F.col("pv") > 0)
+        .join(drawable_countries(countries), "country", "inner")
         .select(
             "country",
             F.coalesce(F.col("name"), F.col("country")).alias("name"),
@@ -108,3 +129,37 @@ def country_dots(counts: DataFrame, countries: DataFrame) -> DataFrame:
             F.col("pv").cast("long").alias("pv"),
         )
     )
+
+
+# --- countries that just rose -------------------------------------------------------
+
+PULSE_MS = 1500
+PULSES = "country string, first timestamp, last timestamp, pv bigint"
+
+
+def _joined_pulses(spans: DataFrame, *parts: str) -> DataFrame:
+    """Spans of views with those joined that lie at most ``PULSE_MS`` apart, by country and further columns."""
+    by_time = Window.partitionBy("country", *parts).orderBy("first", "last")
+    before = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.unix_micros("first") - F.unix_micros(before) > PULSE_MS * 1000, F.lit(True))
+    numbered = spans.withColumn("_new", new.cast("int"))
+    numbered = numbered.withColumn("_pulse", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = numbered.groupBy("country", *parts, "_pulse")
+    return joined.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("pv").alias("pv")).drop("_pulse")
+
+
+def pulses(spans: DataFrame) -> DataFrame:
+    """The pulses that spans of views make: ``country``, ``first`` and ``last`` view and ``pv``.
+
+    Spans are joined within each hour and then across hours, where a country
+    has at most one span per ``PULSE_MS`` left, however many views it has.
+    """
+    hourly = _joined_pulses(spans.withColumn("_hour", F.date_trunc("hour", "first")), "_hour")
+    return _joined_pulses(hourly.drop("_hour"))
+
+
+def view_spans(feed: DataFrame, countries: DataFrame) -> DataFrame:
+    """The views of drawable countries as spans: one for each country and instant."""
+    seen = views(feed).select(view_country().alias("country"), F.col("ts").alias("first"))
+    seen = seen.join(drawable_countries(countries).select("country"), "country", "left_semi")
+    return seen.groupBy("country", "first").agg(F.count(F.lit(1)).alias("pv")).withColumn("last", F.col("first"))
