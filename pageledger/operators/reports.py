@@ -24,6 +24,9 @@ from pageledger.config import (
 from pageledger.functions.labels import label_missing
 from pageledger.operators.filters import DayRange
 
+# The most rows of a rank that Spark cuts off before its shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
+GROUP_LIMIT = 1000
+RANK_BUCKETS = 64
 OVERVIEW_PANELS = ("referrer_domain", "path", "country", "browser", "os", "device_type")
 
 
@@ -56,9 +59,15 @@ def with_total(groups: DataFrame, metric: str, key_cols: Sequence[str], limit: i
     for the grand-total row). Rows are ranked within their grouping set, which
     Spark plans as a group limit before the shuffle, so one aggregate feeds
     both the top-k and the total and only k+1 rows reach the final window.
+    Spark does so for up to ``GROUP_LIMIT`` rows; for more, groups are first
+    ranked within hash buckets, so one task ranks only what those have left.
     Ties are broken by the keys ascending.
     """
     order = [F.col(metric).desc()] + [F.col(k).asc() for k in key_cols]
+    if limit > GROUP_LIMIT:
+        buckets = groups.withColumn("_bucket", F.pmod(F.xxhash64(*key_cols), F.lit(RANK_BUCKETS)))
+        rank = F.row_number().over(Window.partitionBy("gid", "_bucket").orderBy(*order))
+        groups = buckets.withColumn("_rank", rank).where(F.col("_rank") <= limit).drop("_bucket", "_rank")
     ranked = groups.withColumn("_rank", F.row_number().over(Window.partitionBy("gid").orderBy(*order)))
     kept = ranked.where(F.col("_rank") <= limit)
     total = F.max(F.when(F.col("gid") != 0, F.col(metric))).over(Window.partitionBy())

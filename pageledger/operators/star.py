@@ -6,15 +6,16 @@ of first arrival (smallest event_id), existing ids never change. Encoding
 replaces the ten strings by ids and the day by its yyyymmdd integer; decoding
 resolves ids back to text, giving NULL, 0 and dangling ids the missing label.
 
-Joins against the dictionary broadcast a dimension's entries only when their
-count is checked to be small; larger dimensions use a shuffle join.
+A dimension's entries join by value or id. Where Spark has to shuffle for that,
+the rows of one value are spread over ``SALTS`` tasks, since one path or a
+missing referrer may hold a third of all rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageledger.config import DIMENSIONS, missing_label
@@ -22,17 +23,24 @@ from pageledger.operators.reports import unpivot_dimensions, with_total
 from pageledger.sources.session import shared_dir
 from pageledger.sources.tables import STAR_ID_COLUMNS
 
-# Largest dictionary slice that is broadcast to a join.
-BROADCAST_ENTRIES = 200_000
+# Tasks that share the rows of one value in a join; each entry is sent to all of them.
+SALTS = 32
 
 
-def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
-    """Entries per dimension (ten small numbers, read to pick join strategies)."""
-    return {r["dimension"]: r["n"] for r in dictionary.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+def _lookup(rows: DataFrame, dictionary: DataFrame, dim: str, by: str, key: str, found: str) -> DataFrame:
+    """``rows`` with ``found``, the ``id`` or ``value`` of the entry of ``dim`` whose ``by`` (the other) equals ``key``.
+
+    Rows without an entry get NULL. ``rows`` have a column ``_salt``.
+    """
+    other = "value" if by == "id" else "id"
+    entries = dictionary.where(F.col("dimension") == dim).groupBy(F.col(by).alias("_key")).agg(F.min(other).alias(found))
+    entries = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    same = (rows[key] == entries["_key"]) & (rows["_salt"] == entries["_copy"])
+    return rows.join(entries, same, "left").drop("_key", "_copy")
 
 
-def _side(entries: DataFrame, size: int | None) -> DataFrame:
-    return F.broadcast(entries) if size is not None and size <= BROADCAST_ENTRIES else entries
+def _salted(rows: DataFrame, id_col: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(id_col), F.lit(SALTS)).cast("int"))
 
 
 def dense_numbering(df: DataFrame, group: str, order: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -89,16 +97,11 @@ def extend_dictionary(pv: DataFrame, dictionary: DataFrame, dims: Sequence[str]
     )
 
 
-def encode_star(pv: DataFrame, dictionary: DataFrame, sizes: dict[str, int] | None = None) -> DataFrame:
+def encode_star(pv: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Fact rows with dimension ids in place of text and day as yyyymmdd; NULL stays NULL."""
-    sizes = sizes if sizes is not None else dictionary_sizes(dictionary)
-    out = pv
+    out = _salted(pv, "event_id")
     for dim in DIMENSIONS:
-        id_col = STAR_ID_COLUMNS[dim]
-        entries = dictionary.where(F.col("dimension") == dim).select(
-            F.col("value").alias(f"_v_{dim}"), F.col("id").alias(id_col)
-        )
-        out = out.join(_side(entries, sizes.get(dim)), out[dim] == F.col(f"_v_{dim}"), "left").drop(f"_v_{dim}")
+        out = _lookup(out, dictionary, dim, "value", dim, STAR_ID_COLUMNS[dim])
     return out.select(
         F.col("event_id").alias("id"),
         F.date_format("day", "yyyyMMdd").cast("int").alias("day"),
@@ -111,25 +114,39 @@ def day_from_int(day: F.Column) -> F.Column:
     return F.to_date(day.cast("string"), "yyyyMMdd")
 
 
-def decode_star(star: DataFrame, dictionary: DataFrame, sizes: dict[str, int] | None = None) -> DataFrame:
-    """Fact rows with text in place of ids; NULL, 0 and dangling ids get the missing label.
+def decode_star(star: DataFrame, dictionary: DataFrame, labelled: bool = True) -> DataFrame:
+    """Fact rows with text in place of ids.
 
-    Left joins only, so no row is dropped or repeated (dictionary ids are
-    unique within a dimension).
+    NULL, 0 and dangling ids get the missing label, or NULL if not ``labelled``.
+    Left joins only, so no row is dropped or repeated.
     """
-    sizes = sizes if sizes is not None else dictionary_sizes(dictionary)
-    out = star
+    out = _salted(star, "id")
     for dim in DIMENSIONS:
-        id_col = STAR_ID_COLUMNS[dim]
-        entries = dictionary.where(F.col("dimension") == dim).select(
-            F.col("id").alias(f"_id_{dim}"), F.col("value").alias(f"_v_{dim}")
-        ).dropDuplicates([f"_id_{dim}"])
-        out = out.join(_side(entries, sizes.get(dim)), out[id_col] == F.col(f"_id_{dim}"), "left").drop(f"_id_{dim}")
+        out = _lookup(out, dictionary, dim, "id", STAR_ID_COLUMNS[dim], dim)
     return out.select(
         F.col("id").alias("event_id"),
         day_from_int(F.col("day")).alias("day"),
         "visitor_id",
-        *[F.coalesce(F.col(f"_v_{d}"), F.lit(missing_label(d))).alias(d) for d in DIMENSIONS],
+        *[F.coalesce(F.col(d), F.lit(missing_label(d))).alias(d) if labelled else d for d in DIMENSIONS],
+    )
+
+
+def decoding_report(star: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """For each dimension, rows whose id resolves, is absent (NULL or 0) or dangles, and the distinct values in use."""
+    ids = F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(c).cast("long").alias("id")) for d, c in STAR_ID_COLUMNS.items()))
+    used = star.select(F.inline(ids)).groupBy("dimension", "id").agg(F.count("*").alias("n"))
+    found = used.join(dictionary.groupBy("dimension", "id").agg(F.min("value").alias("value")), ["dimension", "id"], "left")
+    absent = F.coalesce(F.col("id"), F.lit(0)) == 0
+    resolved = ~absent & F.col("value").isNotNull()
+
+    def rows(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("long")
+
+    return found.groupBy("dimension").agg(
+        rows(resolved).alias("rows_resolved"),
+        rows(absent).alias("rows_absent"),
+        rows(~absent & F.col("value").isNull()).alias("rows_dangling"),
+        F.count_distinct(F.when(resolved, F.col("value"))).alias("values_used"),
     )
 
 

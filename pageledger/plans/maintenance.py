@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageledger.config import DIMENSIONS, HIERARCHIES
+from pageledger.config import HIERARCHIES
 from pageledger.operators import rollups
 from pageledger.operators.cards import CARD_COLUMNS, Snapshot, summary_cards_sealed, uv_snapshot
 from pageledger.operators.filters import DayRange, scan_range
@@ -38,10 +38,8 @@ def seal_days(store: AnalyticsStore, start: date, end: date) -> DataFrame:
     """
     pv = scan_range(store.pageviews(), DayRange(start, end))
     site = rollups.site_daily(pv)
-    dims = [d for d in DIMENSIONS if d in pv.columns]
-    hierarchies = {name: levels for name, levels in HIERARCHIES.items() if set(levels) <= set(dims)}
-    store.replace_days("dim_daily", rollups.dim_daily(pv, dims))
-    store.replace_days("hier_daily", rollups.hier_daily(pv, hierarchies))
+    store.replace_days("dim_daily", rollups.dim_daily(pv, store.dimensions()))
+    store.replace_days("hier_daily", rollups.hier_daily(pv, store.hierarchies()))
     store.replace_days("site_daily", site)
     cov = store.coverage()
     lo, hi = (min(cov[0], start), max(cov[1], end)) if cov else (start, end)
@@ -113,18 +111,17 @@ def retention_cutoff(today: date, months: int = 6) -> date:
 
 
 def apply_retention(store: AnalyticsStore, today: date, months: int = 6) -> DataFrame:
-    """Archive every stored month before the cutoff, then retire its rows and rollups.
+    """Archive every stored month before the cutoff, then remove its rows and rollup days.
 
     Archive rows are upserted by (month, dimension, value): equal keys take the
-    new counts, other rows of the month stay. Stored rows and rollup days of
-    archived months fall below the retention bound, and coverage's low bound
-    is raised to the first day after the last archived month. Returns the
-    archive afterwards.
+    new counts, other rows of the month stay. Once they are written, the fact
+    table and the rollups get versions without the archived months, and
+    coverage's low bound is raised to the first day after the last of them.
+    Returns the archive afterwards.
     """
     cutoff = retention_cutoff(today, months)
     old_rows = store.pageviews().where(F.col("day") < F.lit(cutoff))
-    dims = [d for d in DIMENSIONS if d in old_rows.columns]
-    fresh = rollups.monthly_archive(old_rows, dims).checkpoint(eager=True)
+    fresh = rollups.monthly_archive(old_rows, store.dimensions()).checkpoint(eager=True)
     months_done = [r["month"] for r in fresh.select("month").distinct().orderBy("month").collect()]
     if months_done:
         previous = store.monthly().where(F.col("month").isin(months_done))
@@ -133,8 +130,7 @@ def apply_retention(store: AnalyticsStore, today: date, months: int = 6) -> Data
         store.replace_months(merged)
         last = months_done[-1]
         after_last = date(last // 100 + (last % 100) // 12, (last % 100) % 12 + 1, 1)
-        fact_path, retained = store.state()
-        store.write_state(fact_path, max(retained, after_last) if retained else after_last)
+        store.keep_from(after_last)
         cov = store.coverage()
         if cov and cov[0] < after_last:
             store.write_coverage(after_last, max(cov[1], after_last))
@@ -157,31 +153,29 @@ def nightly_run(store: AnalyticsStore, today: date, months: int = 6) -> DataFram
     return cards.select(*head, *counts, *CARD_COLUMNS)
 
 
-def retire_dimension(store: AnalyticsStore, dimension: str, new_fact_path: str) -> DataFrame:
-    """Drop a dimension: its fact column, dictionary entries and archive rows.
+def retire_dimension(store: AnalyticsStore, dimension: str) -> DataFrame:
+    """Drop a dimension: its fact column, dictionary entries, rollup and archive rows.
 
-    The fact table is rewritten without the column at ``new_fact_path`` and
-    becomes the store's fact table. Returns the archive afterwards.
+    Hierarchies with it go too. All later steps work with the dimensions left.
+    Returns the archive afterwards.
     """
-    fact_path, retained = store.state()
-    store.spark.read.parquet(fact_path).drop(dimension).write.mode("errorifexists").partitionBy("day").parquet(
-        new_fact_path
-    )
-    store.write_state(new_fact_path, retained)
-    remaining_dict = store.dictionary().where(F.col("dimension") != dimension).checkpoint(eager=True)
-    store.write_dictionary(remaining_dict)
-    remaining = store.monthly().where(F.col("dimension") != dimension).checkpoint(eager=True)
-    store.write_monthly(remaining)
+    gone = [name for name, levels in HIERARCHIES.items() if dimension in levels]
+    other = F.col("dimension") != dimension
+    tables = {
+        "pageviews": store.pageviews().drop(dimension),
+        "dictionary": store.dictionary().where(other),
+        "monthly": store.monthly().where(other),
+        "dim_daily": store.rollup("dim_daily").where(other),
+        "hier_daily": store.rollup("hier_daily").where(~F.col("hier").isin(gone)),
+    }
+    store.replace_tables(tables, retired=(*store.state().retired, dimension))
     return store.monthly()
 
 
-RECONCILE_CHECKS = (
-    *[f"dim:{d}" for d in DIMENSIONS],
-    "site_pv",
-    "site_uv",
-    *[f"hier:{h}" for h in HIERARCHIES],
-    "all_time_pv",
-)
+def reconcile_checks(store: AnalyticsStore) -> list[str]:
+    """Names of the audit's checks, by the dimensions and hierarchies that the store has left."""
+    dims, hiers = [f"dim:{d}" for d in store.dimensions()], [f"hier:{h}" for h in store.hierarchies()]
+    return [*dims, "site_pv", "site_uv", *hiers, "all_time_pv"]
 
 
 def _mismatches(expected: DataFrame, actual: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -207,7 +201,7 @@ def reconcile(store: AnalyticsStore, start: date, end: date) -> DataFrame:
     def in_span(df: DataFrame) -> DataFrame:
         return scan_range(df, span)
 
-    raw_dims = unpivot_dimensions(pv, DIMENSIONS).groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("pv"))
+    raw_dims = unpivot_dimensions(pv, store.dimensions()).groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("pv"))
     rolled_dims = in_span(store.rollup("dim_daily")).groupBy("dimension", "value").agg(F.sum("pv").alias("pv"))
     dim_bad = _mismatches(raw_dims, rolled_dims, ["dimension", "value"], "pv").select(
         F.concat(F.lit("dim:"), F.col("dimension")).alias("check")
@@ -217,7 +211,7 @@ def reconcile(store: AnalyticsStore, start: date, end: date) -> DataFrame:
     site_pv_bad = _mismatches(raw_site, rolled_site, ["day"], "pv").select(F.lit("site_pv").alias("check"))
     site_uv_bad = _mismatches(raw_site, rolled_site, ["day"], "uv").select(F.lit("site_uv").alias("check"))
     keys = ["hier", "k0", "k1", "k2"]
-    raw_hier = rollups.hier_daily(pv).groupBy(*keys).agg(F.sum("pv").alias("pv"))
+    raw_hier = rollups.hier_daily(pv, store.hierarchies()).groupBy(*keys).agg(F.sum("pv").alias("pv"))
     rolled_hier = in_span(store.rollup("hier_daily")).groupBy(*keys).agg(F.sum("pv").alias("pv"))
     hier_bad = _mismatches(raw_hier, rolled_hier, keys, "pv").select(
         F.concat(F.lit("hier:"), F.col("hier")).alias("check")
@@ -234,7 +228,7 @@ def reconcile(store: AnalyticsStore, start: date, end: date) -> DataFrame:
     )
     bad = dim_bad.unionByName(site_pv_bad).unionByName(site_uv_bad).unionByName(hier_bad).unionByName(all_bad)
     counts = bad.groupBy("check").agg(F.count(F.lit(1)).alias("mismatches"))
-    checks = store.spark.createDataFrame([(c,) for c in RECONCILE_CHECKS], "check string")
+    checks = store.spark.createDataFrame([(c,) for c in reconcile_checks(store)], "check string")
     return checks.join(F.broadcast(counts), "check", "left").select(
         "check", F.coalesce(F.col("mismatches"), F.lit(0)).cast("long").alias("mismatches")
     )

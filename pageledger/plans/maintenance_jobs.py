@@ -181,7 +181,7 @@ def retire_dimension(spark: SparkSession, tables_dir: str, dimension: str = "dev
     store = open_store(spark, tables_dir, "retire")
     _copy_archive(store, spark, tables_dir)
     store.write_dictionary(table(spark, tables_dir, "dictionary"))
-    return maintenance.retire_dimension(store, dimension, store.path("pageviews_v2"))
+    return maintenance.retire_dimension(store, dimension)
 
 
 def _sealed_through(spark: SparkSession, tables_dir: str, label: str, sealed: DayRange) -> AnalyticsStore:

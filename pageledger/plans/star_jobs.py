@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from pageledger.operators import star
 from pageledger.plans.defaults import table
+from pageledger.plans.maintenance import seal_days
 from pageledger.sources.session import new_run_dir
+from pageledger.sources.store import AnalyticsStore
 
 
 def extend_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,6 +43,23 @@ def decode_star_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.decode_star(table(spark, tables_dir, "star_events"), table(spark, tables_dir, "dictionary"))
 
 
+def import_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move an encoded dump into the fact table of a new store and seal its days.
+
+    Returns, for each dimension, how many rows resolved, were absent or dangled.
+    """
+    dump, dictionary = table(spark, tables_dir, "star_events"), table(spark, tables_dir, "dictionary")
+    store = AnalyticsStore(spark, new_run_dir(spark, "import"))
+    store.append_pageviews(star.decode_star(dump, dictionary, labelled=False))
+    first, last = store.pageviews().agg(F.min("day"), F.max("day")).first()
+    if first:
+        seal_days(store, first, last)
+    report = star.decoding_report(dump, dictionary)
+    every = spark.createDataFrame([(d,) for d in _DIM_ID], "dimension string")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in report.columns if c != "dimension"]
+    return every.join(report, "dimension", "left").select("dimension", *counts)
+
+
 _DIM_ID = {
     "path": "path_id", "referrer_domain": "ref_domain_id", "country": "country_id", "browser": "browser_id",
     "browser_version": "browser_ver_id", "os": "os_id", "os_version": "os_ver_id", "device_type": "device_type_id",
@@ -96,3 +115,10 @@ SELECT n.dimension,
   n.value
 FROM new n
 """
+
+IMPORT_DUMP_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, count(x.value) FILTER (s.{c} <> 0) AS rows_resolved, count(*) FILTER (coalesce(s.{c}, 0) = 0) AS rows_absent, "
+    f"count(*) FILTER (s.{c} <> 0 AND x.value IS NULL) AS rows_dangling, count(DISTINCT x.value) FILTER (s.{c} <> 0) AS values_used "
+    f"FROM star_events s LEFT JOIN dictionary x ON x.dimension = '{d}' AND x.id = s.{c}"
+    for d, c in _DIM_ID.items()
+)

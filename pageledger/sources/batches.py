@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,6 +53,15 @@ class BatchTable:
         folders = [self._folder("batch", k) for k in self._ids("batch")]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
+    def add(self, rows: DataFrame) -> None:
+        """Write one more batch, after the newest."""
+        self.publish(rows, max(self._ids("batch"), default=-1) + 1)
+
+    def newest(self, schema: StructType | str) -> Row | None:
+        """The first row of the newest batch."""
+        ids = self._ids("batch")
+        return self.spark.read.schema(schema).parquet(self._folder("batch", ids[-1])).first() if ids else None
+
     def read_stream(self, schema: StructType | str) -> DataFrame:
         """The rows of all batches as a stream of its own."""
         return self.spark.readStream.schema(schema).parquet(f"{self.path}/batch-*")

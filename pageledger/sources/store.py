@@ -1,30 +1,38 @@
 """The writable analytics store: fact table, rollups, archive and bookkeeping.
 
-Layout under one root folder:
-
-- ``pageviews/``     fact rows, partitioned by day (or the caller's fact table)
-- ``site_daily/``, ``dim_daily/``, ``hier_daily/``  rollups, partitioned by day
-- ``monthly/``       archive, partitioned by month
-- ``late_rows/``     rows refused because their month is archived
-- ``coverage/``      one row (min_day, max_day): the sealed day range
-- ``uv_snapshot/``   one row: the nightly visitor snapshot
-- ``state/``         one row (fact_path, retained_from)
-
-Rollup days are replaced with dynamic partition overwrite, so sealing a
-day twice gives the same table. Retention does not delete files: archived
-months fall below ``retained_from`` and every read prunes them by partition
-filter, so they are never scanned again. Bookkeeping rows are tiny and are
-the only results read back to the driver.
+Tables under one root folder:
+
+- ``pageviews``     fact rows, partitioned by day (or the caller's fact table)
+- ``site_daily``, ``dim_daily``, ``hier_daily``  rollups, partitioned by day
+- ``monthly``       archive, partitioned by month
+- ``dictionary``    ids of dimension values
+- ``late_rows``     rows refused because their month is archived
+- ``coverage``      one row (min_day, max_day): the sealed day range
+- ``uv_snapshot``   one row: the nightly visitor snapshot
+- ``state``         the store's own record, one row for each change
+
+The state says where each table lies now, from which day on rows are stored and
+which dimensions are left. Steps that take rows or columns out of tables write
+new versions of them and then switch the state, all tables at once: a reader
+sees either the old or the new ones, and a step that fails halfway changes
+nothing. Old versions are left for the storage's own rules to expire.
+
+Rollup days are replaced with dynamic partition overwrite, so sealing a day
+twice gives the same table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageledger.config import DIMENSIONS, HIERARCHIES
+from pageledger.sources.batches import BatchTable
 from pageledger.sources.tables import (
     COVERAGE,
     DICTIONARY,
@@ -40,13 +48,26 @@ ROLLUPS = ("site_daily", "dim_daily", "hier_daily")
 _ROLLUP_SCHEMAS = {"site_daily": SITE_DAILY, "dim_daily": DIM_DAILY, "hier_daily": HIER_DAILY}
 
 
+STATE = "folders map<string, string>, first_day date, retired array<string>"
+
+
+@dataclass(frozen=True)
+class State:
+    """Where tables lie that are not in their first folder, the first stored day, and the dimensions that are gone."""
+
+    folders: Mapping[str, str] = field(default_factory=dict)
+    first_day: date | None = None
+    retired: tuple[str, ...] = ()
+
+
 @dataclass
 class AnalyticsStore:
     spark: SparkSession
     root: str
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The folder of a table's current version."""
+        return self.state().folders.get(table, f"{self.root}/{table}")
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -60,18 +81,46 @@ class AnalyticsStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
-    # -- bookkeeping ------------------------------------------------------------
-
-    def state(self) -> tuple[str, date | None]:
-        """(fact table location, first retained day)."""
-        if not self._exists(self.path("state")):
-            return self.path("pageviews"), None
-        row = self.spark.read.parquet(self.path("state")).first()
-        return row["fact_path"], row["retained_from"]
+    # -- state ------------------------------------------------------------------
+
+    def state(self) -> State:
+        """The store's record; read once, and kept by this object, which is the store's only writer."""
+        if not hasattr(self, "_state"):
+            row = BatchTable(self.spark, f"{self.root}/state").newest(STATE)
+            self._state = State(row["folders"], row["first_day"], tuple(row["retired"])) if row else State()
+        return self._state
+
+    def _switch(self, state: State) -> None:
+        row = self.spark.createDataFrame([(dict(state.folders), state.first_day, list(state.retired))], STATE)
+        BatchTable(self.spark, f"{self.root}/state").add(row.coalesce(1))
+        self._state = state
+
+    def replace_tables(self, tables: Mapping[str, DataFrame], **changes: object) -> None:
+        """Write new versions of tables, then make them the current ones, together with other changes of the state."""
+        version = uuid.uuid4().hex[:12]
+        folders = dict(self.state().folders)
+        for table, rows in tables.items():
+            folders[table] = f"{self.root}/{table}-{version}"
+            key = next((column for column in ("day", "month") if column in rows.columns), None)
+            writer = rows.hint("rebalance", key).write.partitionBy(key) if key else rows.write
+            writer.parquet(folders[table])
+        self._switch(replace(self.state(), folders=folders, **changes))
+
+    def dimensions(self) -> list[str]:
+        """The dimensions that are left."""
+        return [dimension for dimension in DIMENSIONS if dimension not in self.state().retired]
+
+    def hierarchies(self) -> dict[str, tuple[str, ...]]:
+        """The hierarchies all of whose levels are left."""
+        return {name: levels for name, levels in HIERARCHIES.items() if not set(levels) & set(self.state().retired)}
+
+    def keep_from(self, first_day: date) -> None:
+        """Take all rows before ``first_day`` out of the fact table and the rollups."""
+        tables = {"pageviews": self.pageviews()} | {table: self.rollup(table) for table in ROLLUPS if self._exists(self.path(table))}
+        kept = {table: rows.where(F.col("day") >= F.lit(first_day)) for table, rows in tables.items()}
+        self.replace_tables(kept, first_day=first_day)
 
-    def write_state(self, fact_path: str, retained_from: date | None) -> None:
-        df = self.spark.createDataFrame([(fact_path, retained_from)], "fact_path string, retained_from date")
-        df.coalesce(1).write.mode("overwrite").parquet(self.path("state"))
+    # -- bookkeeping ------------------------------------------------------------
 
     def coverage(self) -> tuple[date, date] | None:
         if not self._exists(self.path("coverage")):
@@ -96,38 +145,34 @@ class AnalyticsStore:
 
     def attach_fact_table(self, fact_path: str) -> None:
         """Use an existing day-keyed fact table as the store's stored rows."""
-        _, retained = self.state()
-        self.write_state(fact_path, retained)
+        self._switch(replace(self.state(), folders={**self.state().folders, "pageviews": fact_path}))
 
     def pageviews(self) -> DataFrame:
-        """Stored rows, without days below the retention bound."""
-        fact_path, retained = self.state()
-        if not self._exists(fact_path):
-            return self.spark.createDataFrame([], PAGEVIEWS)
-        pv = self.spark.read.parquet(fact_path)
-        pv = pv.select(*[c for c in PAGEVIEWS.fieldNames() if c in pv.columns])
-        return pv.where(F.col("day") >= F.lit(retained)) if retained else pv
+        """Stored rows, with the dimensions that are left."""
+        if not self._exists(self.path("pageviews")):
+            return self.spark.createDataFrame([], PAGEVIEWS).drop(*self.state().retired)
+        pv = self.spark.read.parquet(self.path("pageviews"))
+        return pv.select(*[c for c in PAGEVIEWS.fieldNames() if c in pv.columns])
 
     def append_pageviews(self, rows: DataFrame) -> None:
         """Add fact rows to the stored ones.
 
         Rows of months that retention has archived can't join them any more:
-        they are kept apart in ``late_rows/``, where they can be reported.
+        they are kept apart in ``late_rows``, where they can be reported.
         """
-        fact_path, retained = self.state()
-        if retained:
-            rows.where(F.col("day") < F.lit(retained)).write.mode("append").parquet(self.path("late_rows"))
-            rows = rows.where(F.col("day") >= F.lit(retained))
-        rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(fact_path)
+        first_day = self.state().first_day
+        if first_day:
+            rows.where(F.col("day") < F.lit(first_day)).write.mode("append").parquet(self.path("late_rows"))
+            rows = rows.where(F.col("day") >= F.lit(first_day))
+        rows = rows.drop(*self.state().retired)
+        rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path("pageviews"))
 
     def late_rows(self) -> DataFrame:
         """Rows refused because their month was archived before they came."""
         return self._read("late_rows", PAGEVIEWS)
 
     def rollup(self, table: str) -> DataFrame:
-        df = self._read(table, _ROLLUP_SCHEMAS[table])
-        _, retained = self.state()
-        return df.where(F.col("day") >= F.lit(retained)) if retained else df
+        return self._read(table, _ROLLUP_SCHEMAS[table])
 
     def replace_days(self, table: str, rows: DataFrame) -> None:
         """Replace the day partitions present in ``rows`` (idempotent per day).

@@ -15,6 +15,7 @@ from pageledger.functions.identity import local_day, visitor_id
 from pageledger.functions.paths import canonical_path, with_canonical_path
 from pageledger.functions.text import clamp_text, clamp_units
 from pageledger.operators import ingest
+from pageledger.sources.session import use_utc
 
 BLOG = Site(origin="https://blog.example.com")
 
@@ -272,3 +273,32 @@ def test_rate_limit_counts_only_earlier_gates(spark):
     out = {r["request_id"]: r["outcome"] for r in ingest.admit(df, site).collect()}
     assert [out[i] for i in range(8)] == ["bot"] * 4 + ["rate_limit"] * 4
     assert all(out[100 + i] == "origin" for i in range(10))
+
+
+NUMBER_CASES = [
+    ('{"path":1.5,"x":{"path":2.5}}', "1.5"),
+    ('{"path":1.50,"x":[{"path":1.5}]}', "1.50"),
+    ('{"x":{"y":{"path":2.5},"path":3.5},"path":-1e3}', "-1e3"),
+    ('{"path":2.5,"path":7.10}', "7.10"),
+    ('{"note":"\\"path\\":9.5 }","path": 4.0 }', "4.0"),
+    ('{"path":12345678901234567890123456789012345678901}', "12345678901234567890123456789012345678901"),
+    ('{"path":0.0,"x":{"path":2.5}}', "/"),
+    ('{"x":{"path":2.5}}', "/"),
+]
+
+
+@pytest.mark.parametrize("body,path", NUMBER_CASES)
+def test_number_as_path_keeps_its_text(spark, body, path):
+    df = use_utc(spark).createDataFrame([(1, body, None)], "request_id long, body string, ip string")
+    assert ingest.decode_bodies(df).first()["path"] == path
+
+
+def test_origin_check_columns(spark):
+    rows = [(1, "https://blog.example.com/", None), (2, None, "http://localhost:3000/x"), (3, "https://other.example", None), (4, None, None)]
+    got = ingest.check_origins(spark.createDataFrame(rows, "request_id long, origin string, referer string"), BLOG)
+    assert [tuple(row) for row in got.orderBy("request_id").collect()] == [
+        (1, "https://blog.example.com", False, True),
+        (2, "http://localhost:3000", True, True),
+        (3, "https://other.example", False, False),
+        (4, None, False, False),
+    ]

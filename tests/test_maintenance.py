@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from datetime import date
 
-import pytest
 from pyspark.sql import functions as F
 
 from pageledger.operators import rollups
@@ -71,10 +69,9 @@ def test_dimension_pv_sums_to_total_in_archive(spark, sf001):
     assert bad.count() == 0
 
 
-@pytest.mark.skipif(not os.environ.get("PAGELEDGER_SLOW_TESTS"), reason="slow; set PAGELEDGER_SLOW_TESTS=1")
-def test_retention_keeps_all_time_pv(spark, sf001):
-    store = open_store(spark, sf001, "test-retention")
-    store.write_monthly(spark.read.parquet(f"{sf001}/monthly.parquet").limit(0))
+def test_retention_keeps_all_time_pv(spark, sf0001):
+    store = open_store(spark, sf0001, "test-retention")
+    store.write_monthly(spark.read.parquet(f"{sf0001}/monthly.parquet").limit(0))
     before = store.pageviews().count()
     maintenance.apply_retention(store, date(2024, 1, 31))
     after_rows = store.pageviews().count()

@@ -50,7 +50,7 @@ def test_late_rows_of_archived_months_are_reported(spark, tmp_path):
 def test_refresh_works_after_a_dimension_is_retired(spark, tmp_path):
     store = maintenance_jobs.AnalyticsStore(spark, str(tmp_path / "store"))
     store.append_pageviews(views(spark, date(2024, 1, 29), date(2024, 1, 30)))
-    maintenance.retire_dimension(store, "device_model", store.path("pageviews_v2"))
+    maintenance.retire_dimension(store, "device_model")
     maintenance.refresh_rollups(store, date(2024, 1, 31))
     dims = store.rollup("dim_daily").select("dimension").distinct()
     assert dims.count() == 9 and dims.where("dimension = 'device_model'").isEmpty()
