@@ -105,12 +105,15 @@ class ItemIndex:
         return found
 
 
-def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_items(
+    docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 1
+) -> DataFrame:
     """One row per document and test item found in it: ids, edit ``distance`` and ``end_word``.
 
     ``end_word`` counts the document's words up to the end of the best match.
     ``items`` has ``item_id`` and ``text``. Null, empty and wordless texts and
-    items match nothing; items with equal words all match. The items are taken
+    items match nothing, nor do items with fewer than ``least_words`` words;
+    items with equal words all match. The items are taken
     in blocks of bounded size, each with a pass of its own over the documents.
     """
     spark = docs.sparkSession
@@ -123,7 +126,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     def scan(block: int) -> DataFrame:
         ids: dict[str, list] = {}
         for row in worded.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toLocalIterator():
-            if (words := comparable(row["text"])).strip():
+            words = comparable(row["text"])
+            if len(words.split()) >= max(1, least_words):
                 ids.setdefault(words, []).append(row["item_id"])
         shared = spark.sparkContext.broadcast(ids)
 

@@ -57,13 +57,15 @@ class WordCache:
 
     Byte-level merging never crosses a space before a word, so a word has the
     same ids in every text. Texts with long runs of white space are encoded as
-    a whole, and those with other than Latin characters by the tokenizer itself.
+    a whole, and those with other than Latin characters or with a token that was
+    added to the vocabulary (such as ``<|endoftext|>``) by the tokenizer itself.
     When the cache is full, further words are encoded each time.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.own_work = re.compile("|".join([_UNUSUAL.pattern, *added]))
         ranks = byte_ranks(tokenizer_file)
         self.merges = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.ids: dict[str, bytes] = {}
@@ -82,7 +84,7 @@ class WordCache:
         return found
 
     def encode(self, text: str) -> bytes:
-        if _UNUSUAL.search(text):
+        if self.own_work.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if _LONG_SPACE.search(text):
             return self._merged(text)

@@ -4,8 +4,12 @@ A line of more than ``LONG_LINE`` characters is often a whole paragraph, so it
 is split at its sentence ends; a shorter line is one unit. Every run of three
 consecutive units is hashed and grouped over all texts. The first occurrence
 of a window (lowest document id, then position) stays; every later one is
-removed, and overlapping removals merge. The first occurrence of any unit is
-never removed, so none vanishes from the corpus.
+removed, as far as it doesn't overlap that first one, and overlapping removals
+merge. The first occurrence of any unit is never removed, so none vanishes from
+the corpus.
+
+The most frequent windows are joined apart from the rest, since one passage may
+occur in a third of all texts.
 
 Blank lines are no part of windows and stay. A text of one or two units forms
 a single window of them all, so whole copies of short texts go too.
@@ -24,6 +28,8 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 
 WINDOW_UNITS = 3
 LONG_LINE = 120
+# Windows that are looked up in a broadcast table, so that no task gets all rows of one of them.
+FREQUENT_WINDOWS = 1000
 # One or two letters before a full stop are mostly an initial or a title ("Mr. J. R. Smith") and end no sentence.
 SENTENCE_END = re.compile(r"""[.!?…。！？](?:(?<=[^\s.]{3}[.!?…])["'”’»)\]]?[ \t]|(?<=[。！？])[」』”’]?)""")
 
@@ -86,10 +92,10 @@ def cut_units(text: str, gone: set[int]) -> str:
 
 @F.arrow_udf(StringType())
 def without_windows(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    """The texts without the windows that begin at the given units with ink."""
+    """The texts without the given runs of units with ink, each written as its first unit times 4 plus its length."""
     out = []
-    for text, starts in zip(texts.to_pylist(), removed.to_pylist(), strict=True):
-        out.append(None if text is None else cut_units(text, {start + k for start in starts for k in range(WINDOW_UNITS)}))
+    for text, runs in zip(texts.to_pylist(), removed.to_pylist(), strict=True):
+        out.append(None if text is None else cut_units(text, {run // 4 + k for run in runs for k in range(run % 4)}))
     return pa.array(out, pa.string())
 
 
@@ -102,14 +108,22 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     windows = unit_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     place = F.struct("doc", "nth")
-    repeated = (
-        windows.groupBy("hash", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    )
-    later = windows.join(repeated, ["hash", "check"]).where(place != F.col("first"))
-    removed = later.groupBy("doc").agg(F.collect_set("nth").alias("starts"))
+    key = ["hash", "check"]
+    repeated = windows.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("times"))
+    repeated = repeated.where("first <> last")
+    frequent = repeated.orderBy(F.desc("times"), *key).limit(FREQUENT_WINDOWS).select(*key, F.col("first").alias("known"))
+    found = windows.join(F.broadcast(frequent), key, "left")
+    # Rows that have been looked up need no partner any more: a hash of their place spreads them.
+    found = found.withColumn("hash", F.when(F.col("known").isNull(), F.col("hash")).otherwise(F.xxhash64("doc", "nth")))
+    found = found.join(repeated.select(*key, "first"), key, "left").withColumn("first", F.coalesce("known", "first"))
+    later = found.where(place != F.col("first"))
+    own_end = F.when(F.col("first.doc") == F.col("doc"), F.col("first.nth") + WINDOW_UNITS)
+    start, end = F.greatest("nth", own_end), F.col("nth") + WINDOW_UNITS
+    runs = later.where(start < end).select("doc", (start.cast("long") * 4 + end - start).alias("run"))
+    removed = runs.groupBy("doc").agg(F.collect_set("run").alias("runs"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc"))
     joined = rows.join(removed, "doc", "left")
     text = F.col("row").getField(text_col)
-    hit = F.col("starts").isNotNull()
-    cut = F.when(hit, without_windows(F.when(hit, text), "starts")).otherwise(text)
+    hit = F.col("runs").isNotNull()
+    cut = F.when(hit, without_windows(F.when(hit, text), "runs")).otherwise(text)
     return joined.select(*(cut.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -146,3 +146,30 @@ def test_passages_within_long_lines_go(make_docs):
     texts = [f"{own} {passage}\nend", f"{other} {passage} {own[:50]}\n\nlast", f"{other[:60]}\n  \n{passage}\nlast", f"By Mr. J. R. Smith. {other[:110]}", f"By Mr. J. R. Jones. {own[:110]}"]
     found = [r["text"] for r in drop_repeated_lines(make_docs(texts)).orderBy("doc_id").collect()]
     assert found == [texts[0], f"{other} {own[:50]}\n\nlast", f"{other[:60]}\n  \nlast", *texts[3:]]
+
+
+def test_first_of_overlapping_windows_stays(make_docs):
+    texts = ["\n".join(["again"] * 5), "\n".join("abcabcab"), "\n".join(["again"] * 4)]
+    found = [r["text"] for r in drop_repeated_lines(make_docs(texts)).orderBy("doc_id").collect()]
+    assert found == ["\n".join(["again"] * 3), "\n".join("abc"), ""]
+
+
+def plainly_cut(texts):
+    """Texts of one-letter lines without repeated windows, by a dictionary of the first ones."""
+    first, out = {}, []
+    for doc, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for nth in range(max(1, len(lines) - 2)):
+            window = tuple(lines[nth : nth + 3])
+            own, at = first.setdefault(window, (doc, nth))
+            if (own, at) != (doc, nth):
+                gone.update(range(max(nth, at + 3) if own == doc else nth, nth + len(window)))
+        out.append("\n".join(line for k, line in enumerate(lines) if k not in gone))
+    return out
+
+
+def test_repeated_lines_equal_plain_search(make_docs):
+    pick = random.Random(8)
+    texts = ["\n".join(pick.choices("abcd", k=pick.randint(1, 14))) for _ in range(120)]
+    found = [r["text"] for r in drop_repeated_lines(make_docs(texts)).orderBy("doc_id").collect()]
+    assert found == plainly_cut(texts)

@@ -188,7 +188,6 @@ def vocabulary():
 
 def test_cached_words_give_the_tokenizers_ids(vocabulary):
     plain = Tokenizer.from_file(vocabulary)
-    plain.encode_special_tokens = True
     cache, pick = WordCache(vocabulary), random.Random(5)
     parts = ["a", "b'", "'s", "don't", " ", "  ", "\n", "\n\n", "\t", "x1", "²", "é", " 12", ".", "_", "--", "日本", "<|endoftext|>", "\xa0"]
     for _ in range(3000):
@@ -210,6 +209,10 @@ def test_plan_uses_every_piece_and_few_sequences():
         assert sum(times for _, times in groups) <= 1.02 * fewest + 1
 
 
+def test_added_tokens_count_as_one(vocabulary):
+    assert len(WordCache(vocabulary).encode("a <|endoftext|> b")) == 4 * 4
+
+
 def test_sequences_are_gapless(odd_docs, vocabulary):
     rows = pack(odd_docs, vocabulary).toPandas().sort_values(["sequence_id", "offset"])
     for _, own in rows.groupby("sequence_id"):
