@@ -18,12 +18,14 @@ from pageledger.llm.packing import pack
 from pageledger.llm.repeated_lines import drop_repeated_lines
 from pageledger.llm.staging import staged
 
+LEAST_ITEM_WORDS = 5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those that no language's model codes better than a flat code."""
-    found = docs.withColumn("_found", identify(train(docs), docs)("text"))
-    known = (F.col("_found.lang") != UNDETERMINED) & (F.col("_found.bits_per_byte") < FLAT_BITS)
-    return found.where(known).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("row"), identify(train(docs), docs)("text").alias("found"))
+    known = (F.col("found.lang") != UNDETERMINED) & (F.col("found.bits_per_byte") < FLAT_BITS)
+    return found.where(known).select("row.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +44,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a test item of the benchmark."""
+    """Drop documents that hold a test item of the benchmark with at least ``LEAST_ITEM_WORDS`` words.
+
+    Shorter items ("yes", "New York") occur in any text, so they say nothing about leaks.
+    """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.join(find_items(docs, items).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    leaks = find_items(docs, items, least_words=LEAST_ITEM_WORDS).select("doc_id")
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
