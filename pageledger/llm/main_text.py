@@ -2,10 +2,12 @@
 
 Paragraphs earn points for length and commas and pass them to their ancestors,
 less with each step; containers are discounted by their share of link text.
-An article or main element around the best container is kept, with siblings
-that look like part of it. On pages without one, all text outside the best
-container is kept too, however short, unless a quarter of it is links. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-reader comments are known by their tags, roles and class names and never count.
+The outermost article or main element around the best container is kept whole,
+with other articles, paragraphs beside it, and siblings that look like part of
+it. On pages without one, all text outside the best container is kept too,
+however short, unless a quarter of it is links. Menus, headers, footers,
+sidebars, notices, adverts, forms, scripts and reader comments are known by
+their tags, roles and class names and never count.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql.types import StringType
 
 # Elements without content, elements whose content is not markup, and elements that end a running block.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("iframe math noembed noframes noscript script style svg template textarea title xmp".split())
+RAW = frozenset("annotation annotation-xml iframe noembed noframes noscript script style svg template textarea title xmp".split())
 BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -35,6 +37,13 @@ NOT_TEXT_NAMES = frozenset(
     "gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies respond "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+# What furniture names are combined with: "cookie-bar" is one, "share-price" and "menu-of-the-day" are not.
+LAYOUT_NAMES = frozenset(
+    "area bar block body bottom box btn button buttons card center col column container content count footer form fixed global "
+    "group header inner item items js left link links list main meta overlay page panel post posts primary right row secondary "
+    "section site slot small sticky tags text thread title top unit ui wrap wrapper".split()
+)
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|[^<]+|<""", re.DOTALL
 )
@@ -42,6 +51,12 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+def is_furniture_name(name: str, furniture: frozenset[str]) -> bool:
+    """Whether a class name or id is a furniture word, alone or with others such words or layout words."""
+    words = [word for word in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) if word]
+    return not furniture.isdisjoint(words) and all(word in NOT_TEXT_NAMES or word in LAYOUT_NAMES or word in furniture for word in words)
+
+
 def is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is page furniture, by its tag and attributes; an article may have a header of its own."""
     if tag in NOT_TEXT or (tag == "header" and not in_article):
@@ -52,9 +67,9 @@ def is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         if name == "role" and value.lower() in NOT_TEXT_ROLES:
             return True
-        if name in ("class", "id") and tag not in ("html", "body", "article", "main"):
-            words = re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()
-            if not NOT_TEXT_NAMES.isdisjoint(re.split(r"[^a-z]+", words)):
+        if name in ("class", "id") and tag not in ("html", "body", "main"):
+            furniture = COMMENT_NAMES if tag == "article" else NOT_TEXT_NAMES
+            if any(is_furniture_name(word, furniture) for word in value.split()):
                 return True
     return False
 
@@ -151,24 +166,24 @@ class Tree:
             linked[self.parents[node]] += linked[node]
         score = [p * (1 - k / s) if s else 0.0 for p, k, s in zip(points, linked, size, strict=True)]
         best = max(range(count), key=score.__getitem__)
-        node, around = best, set()
+        node, above, framed = best, set(), 0
         while node:
             if self.tags[node] in ("article", "main"):
-                best, around = node, set()
-                break
+                framed = node
             node = self.parents[node]
-            around.add(node)
+            above.add(node)
+        best, around = (framed, set()) if framed else (best, above)
         kept = [False] * count
         kept[best] = True
         for node in range(1, count):
             parent = self.parents[node]
             plain = size[node] and linked[node] < size[node] / 4
-            if kept[parent]:
+            if kept[parent] or (framed and plain and self.tags[node] == "article"):
                 kept[node] = True
             elif parent in around and node not in around:
                 kept[node] = kept[node] or bool(plain)
             if best and parent == self.parents[best]:
-                paragraph = self.tags[node] in PARAGRAPH and plain and (size[node] >= 80 or self.tags[node] in ("h1", "h2"))
+                paragraph = self.tags[node] in PARAGRAPH and plain
                 kept[node] = kept[node] or score[node] >= max(3, score[best] / 5) or bool(paragraph)
         return [text for holder, text, in_links in self.blocks if kept[holder] or (holder in around and in_links < len(text) / 4)]
 

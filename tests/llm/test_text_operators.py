@@ -220,3 +220,33 @@ def test_sequences_are_gapless(odd_docs, vocabulary):
     for _, own in rows.sort_values("piece").groupby("doc_id"):
         assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]] and (own["length"][1:] == SEQUENCE_TOKENS).all()
     assert rows["doc_id"].nunique() == 14
+
+
+STORY = "<p>A long paragraph, with commas, that surely belongs to the story, as anyone can see, and goes on.</p>" * 4
+
+KEPT_PARTS = [
+    f"<main><article>{STORY}</article><p>Kept.</p></main>",
+    f"<body><article>{STORY}</article><p>Kept.</p></body>",
+    f"<body><div><article>{STORY}</article></div><div><article><p>Kept.</p></article></div></body>",
+    f'<article>{STORY}<div class="share-price"><p>Kept.</p></div></article>',
+    f'<article>{STORY}<div class="ad-hoc"><p>Kept.</p></div></article>',
+    f'<article>{STORY}<ul class="menu-of-the-day"><li>Kept.</li></ul></article>',
+    f"<article>{STORY}<p><math><mi>Kept</mi><mo>.</mo><annotation>x</annotation></math></p></article>",
+    f'<article class="post comments-open">{STORY}<p>Kept.</p></article>',
+]
+LEFT_PARTS = [
+    f'<main><article>{STORY}</article><article class="comment">{STORY.replace("story", "Gone")}</article></main>',
+    f'<main>{STORY}<article id="comment-12"><p>Gone</p></article></main>',
+    f'<article>{STORY}<div class="cookie-bar"><p>Gone</p></div></article>',
+    f'<article>{STORY}<div class="big relatedPosts"><p>Gone</p></div></article>',
+]
+
+
+@pytest.mark.parametrize("page", KEPT_PARTS)
+def test_parts_of_articles_are_kept(page):
+    assert main_text(page).endswith("\n\nKept.")
+
+
+@pytest.mark.parametrize("page", LEFT_PARTS)
+def test_furniture_and_comments_are_left_out(page):
+    assert main_text(page).count("story") == 4 and "Gone" not in main_text(page)
