@@ -8,9 +8,6 @@ removed, as far as it doesn't overlap that first one, and overlapping removals
 merge. The first occurrence of any unit is never removed, so none vanishes from
 the corpus.
 
-The most frequent windows are joined apart from the rest, since one passage may
-occur in a third of all texts.
-
 Blank lines are no part of windows and stay. A text of one or two units forms
 a single window of them all, so whole copies of short texts go too.
 """
@@ -18,18 +15,21 @@ a single window of them all, so whole copies of short texts go too.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import StringType
+
+from pageledger.llm.arrow_text import mix, slices
+from pageledger.llm.first_places import first_places, place_rows, place_schema
 
 WINDOW_UNITS = 3
 LONG_LINE = 120
-# Windows that are looked up in a broadcast table, so that no task gets all rows of one of them.
-FREQUENT_WINDOWS = 1000
 # One or two letters before a full stop are mostly an initial or a title ("Mr. J. R. Smith") and end no sentence.
 SENTENCE_END = re.compile(r"""[.!?…。！？](?:(?<=[^\s.]{3}[.!?…])["'”’»)\]]?[ \t]|(?<=[。！？])[」』”’]?)""")
 
@@ -42,32 +42,51 @@ def line_units(line: str) -> list[str]:
     return [line[start:end] for start, end in zip([0, *ends], [*ends, len(line)], strict=True)]
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def unit_hashes(texts: pa.Array) -> pa.Array:
-    """Hashes of the units with ink of each text, without the space around them."""
+class Windows(NamedTuple):
+    """All windows of many texts: two hashes, the text's number and the first unit's among those with ink."""
+
+    name: np.ndarray
+    check: np.ndarray
+    text: np.ndarray
+    nth: np.ndarray
+
+
+def unit_windows(texts: pa.Array) -> Windows:
+    """Hash the units with ink of each text, without the space around them, and then each window."""
     found, bounds = [], [0]
     for text in texts:
         for line in (text.as_py() or "").split("\n"):
             found += [blake2b(ink.encode(), digest_size=8).digest() for unit in line_units(line) if (ink := unit.strip())]
         bounds.append(len(found))
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int64)))
-
-
-def unit_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per window: ``doc``, ``nth`` (of its first unit among the units with ink) and two hashes."""
-    # Spark copies a deterministic function into each filter that uses its result.
-    once = unit_hashes.asNondeterministic()
-    hashed = docs.select(F.col(id_col).alias("doc"), once(F.col(text_col)).alias("units"))
-    last = F.greatest(F.size("units") - WINDOW_UNITS, F.lit(0))
-    windows = F.transform(
-        F.sequence(F.lit(0), last),
-        lambda i: F.struct(i.alias("nth"), F.slice("units", i + 1, WINDOW_UNITS).alias("run")),
-    )
-    return (
-        hashed.where(F.size("units") > 0)
-        .select("doc", F.explode(windows).alias("w"))
-        .select("doc", "w.nth", F.xxhash64("w.run").alias("hash"), F.hash("w.run").alias("check"))
-    )
+    units = np.append(np.frombuffer(b"".join(found), np.uint64), np.zeros(WINDOW_UNITS, np.uint64))
+    sizes = np.diff(bounds)
+    counts = np.where(sizes > 0, np.maximum(sizes - WINDOW_UNITS + 1, 1), 0)
+    text = np.repeat(np.arange(len(sizes)), counts)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = np.asarray(bounds)[text] + nth
+    name, check = np.zeros((2, len(text)), np.uint64)
+    for k in range(WINDOW_UNITS):
+        unit = np.where(k < sizes[text], units[at + k], np.uint64(0))
+        name, check = mix(name * np.uint64(3) + unit), mix(check * np.uint64(5) + ~unit)
+    return Windows(name, check.astype(np.uint32).view(np.int32), text, nth)
+
+
+def first_in_text(windows: Windows) -> np.ndarray:
+    """For each window, the number of the first one in its text that is equal."""
+    order = np.lexsort((windows.nth, windows.name, windows.text))
+    text, name = windows.text[order], windows.name[order]
+    new = np.append(True, (text[1:] != text[:-1]) | (name[1:] != name[:-1]))[: len(order)]
+    first = np.empty(len(order), np.int64)
+    first[order] = order[new][np.cumsum(new) - 1]
+    return first
+
+
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            windows = unit_windows(part.column("text"))
+            own = first_in_text(windows) == np.arange(len(windows.nth))
+            yield place_rows(part, tuple(column[own] for column in windows))
 
 
 def cut_units(text: str, gone: set[int]) -> str:
@@ -90,12 +109,30 @@ def cut_units(text: str, gone: set[int]) -> str:
     return "\n".join(kept)
 
 
+def repeated_units(windows: Windows, firsts: pa.Array) -> dict[int, set[int]]:
+    """The units to remove by text, given where each text holds first windows (null: it keeps all)."""
+    owners = np.repeat(np.arange(len(firsts)), firsts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    kept = owners << 32 | firsts.flatten().to_numpy()
+    judged = firsts.is_valid().to_numpy(zero_copy_only=False)[windows.text]
+    first = np.isin(windows.text << 32 | windows.nth, kept)
+    own = first_in_text(windows)
+    start = np.where(first[own], np.maximum(windows.nth, windows.nth[own] + WINDOW_UNITS), windows.nth)
+    later = np.flatnonzero(judged & ~first)
+    gone: dict[int, set[int]] = {}
+    for text, unit, end in zip(*(x[later].tolist() for x in (windows.text, start, windows.nth + WINDOW_UNITS)), strict=True):
+        gone.setdefault(text, set()).update(range(unit, end))
+    return gone
+
+
 @F.arrow_udf(StringType())
-def without_windows(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    """The texts without the given runs of units with ink, each written as its first unit times 4 plus its length."""
+def without_repeats(texts: pa.Array, firsts: pa.Array) -> pa.Array:
+    """The texts without their repeated windows."""
     out = []
-    for text, runs in zip(texts.to_pylist(), removed.to_pylist(), strict=True):
-        out.append(None if text is None else cut_units(text, {run // 4 + k for run in runs for k in range(run % 4)}))
+    batch = pa.record_batch([texts, firsts], ["text", "firsts"])
+    for part in slices(batch, "text"):
+        gone = repeated_units(unit_windows(part.column(0)), part.column(1))
+        own = part.column(0).to_pylist()
+        out += [cut_units(text, gone[k]) if gone.get(k) else text for k, text in enumerate(own)]
     return pa.array(out, pa.string())
 
 
@@ -106,24 +143,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     with a null id or text pass unchanged, and so does an empty table. Equal
     ids count as one document.
     """
-    windows = unit_windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
-    place = F.struct("doc", "nth")
-    key = ["hash", "check"]
-    repeated = windows.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("times"))
-    repeated = repeated.where("first <> last")
-    frequent = repeated.orderBy(F.desc("times"), *key).limit(FREQUENT_WINDOWS).select(*key, F.col("first").alias("known"))
-    found = windows.join(F.broadcast(frequent), key, "left")
-    # Rows that have been looked up need no partner any more: a hash of their place spreads them.
-    found = found.withColumn("hash", F.when(F.col("known").isNull(), F.col("hash")).otherwise(F.xxhash64("doc", "nth")))
-    found = found.join(repeated.select(*key, "first"), key, "left").withColumn("first", F.coalesce("known", "first"))
-    later = found.where(place != F.col("first"))
-    own_end = F.when(F.col("first.doc") == F.col("doc"), F.col("first.nth") + WINDOW_UNITS)
-    start, end = F.greatest("nth", own_end), F.col("nth") + WINDOW_UNITS
-    runs = later.where(start < end).select("doc", (start.cast("long") * 4 + end - start).alias("run"))
-    removed = runs.groupBy("doc").agg(F.collect_set("run").alias("runs"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null and text is not null")
+    windows = texts.mapInArrow(_window_rows, place_schema(docs.schema[id_col].dataType))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc"))
-    joined = rows.join(removed, "doc", "left")
-    text = F.col("row").getField(text_col)
-    hit = F.col("runs").isNotNull()
-    cut = F.when(hit, without_windows(F.when(hit, text), "runs")).otherwise(text)
+    joined = rows.join(first_places(windows, "firsts"), "doc", "left")
+    firsts = F.when(F.col("doc").isNotNull(), F.coalesce("firsts", F.array().cast("array<long>")))
+    cut = without_repeats(F.col("row").getField(text_col), firsts)
     return joined.select(*(cut.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns))

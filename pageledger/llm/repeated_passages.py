@@ -27,11 +27,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pageledger.llm.arrow_text import mix, slices
+from pageledger.llm.first_places import first_places, place_rows, place_schema
 from pageledger.llm.word_lists import WordLists, join_words, split_words
 
 WINDOW = 20
@@ -218,22 +219,16 @@ class Passages:
         return pa.StructArray.from_arrays([join_words(self.lists, kept), pa.array(sizes), pa.array(sizes - left)], list(CLEANED.names))
 
 
-def _rows(batch: pa.RecordBatch, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-    name, check, text, place = found
-    columns = [pa.array(name.view(np.int64)), pa.array(check), batch.column("doc").take(pa.array(text)), pa.array(place)]
-    return pa.record_batch(columns, ["name", "check", "doc", "place"])
-
-
 def _symbol_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            yield _rows(part, Passages(part.column("text")).symbol_rows())
+            yield place_rows(part, Passages(part.column("text")).symbol_rows())
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.filter(batch.column("doc").is_valid()), "text"):
-            yield _rows(part, Passages(part.column("text")).window_rows(part.column("known")))
+            yield place_rows(part, Passages(part.column("text")).window_rows(part.column("known")))
 
 
 @F.arrow_udf(CLEANED)
@@ -246,14 +241,6 @@ def _cleaned(doc: pa.Array, text: pa.Array, known: pa.Array, firsts: pa.Array) -
     return pa.concat_arrays(done)
 
 
-def _first_places(rows: DataFrame, column: str, only: Column | None = None) -> DataFrame:
-    """For each document, the places where it holds the first occurrence of a name (if ``only`` holds)."""
-    firsts = rows.groupBy("name", "check").agg(
-        F.min("doc").alias("doc"), F.min_by("place", "doc").alias("place"), F.count("*").alias("times")
-    )
-    return firsts.where(F.lit(True) if only is None else only).groupBy("doc").agg(F.collect_list("place").alias(column))
-
-
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and text of each row without the passages of ``WINDOW`` words or more that occur earlier.
 
@@ -266,13 +253,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     real = texts.where("doc is not null and text is not null")
-    kind = f"name long, check int, doc {texts.schema['doc'].dataType.simpleString()}, place long"
+    kind = place_schema(texts.schema["doc"].dataType)
     # Long symbols tell where they occur first; short ones only matter if they occur once.
-    known = _first_places(real.mapInArrow(_symbol_rows, kind), "known", (F.col("place") % TURNS > 0) | (F.col("times") == 1))
+    known = first_places(real.mapInArrow(_symbol_rows, kind), "known", (F.col("place") % TURNS > 0) | (F.col("times") == 1))
     joined = texts.join(known, "doc", "left")
     # No filter here: both uses of ``joined`` then share one shuffle of the texts.
     windows = joined.mapInArrow(_window_rows, kind)
-    found = joined.join(_first_places(windows, "firsts"), "doc", "left")
+    found = joined.join(first_places(windows, "firsts"), "doc", "left")
     cleaned = _cleaned.asNondeterministic()("doc", "text", "known", "firsts")
     rows = found.select("doc", cleaned.alias("cleaned"))
     return rows.select(F.col("doc").alias(id_col), F.col("cleaned.text").alias(text_col), "cleaned.n_words", "cleaned.n_removed")
