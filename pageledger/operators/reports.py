@@ -222,3 +222,37 @@ def visitor_window_counts(pv: DataFrame, windows: dict[str, tuple[date | None, d
             )
         ]
     )
+
+
+def visitor_cohorts(pv: DataFrame) -> DataFrame:
+    """For the visitors first seen in each month, how many came back in each later one, and their share."""
+    month = (F.year("day") * 100 + F.month("day")).alias("month")
+    active = pv.groupBy("visitor_id", month).agg(F.lit(1).alias("seen"))
+    first = F.min("month").over(Window.partitionBy("visitor_id"))
+    counts = active.withColumn("cohort", first).groupBy("cohort", "month").agg(F.count("*").alias("visitors"))
+
+    def number(month: str) -> Column:
+        return F.floor(F.col(month) / 100) * 12 + F.col(month) % 100
+
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("visitors"))).over(Window.partitionBy("cohort"))
+    return counts.select(
+        "cohort", "month", (number("month") - number("cohort")).cast("int").alias("months_later"), "visitors",
+        (F.col("visitors") / size).alias("share"),
+    )
+
+
+def traffic_changes(pv: DataFrame, now: DayRange, before: DayRange, dims: Sequence[str] = OVERVIEW_PANELS) -> DataFrame:
+    """Page views and exact visitors of every value in two periods, and the change of page views."""
+    in_now = F.col("day").between(F.lit(now.start), F.lit(now.end))
+    rows = pv.where(in_now | F.col("day").between(F.lit(before.start), F.lit(before.end))).withColumn("_now", in_now)
+    labelled = rows.select("visitor_id", "_now", *(label_missing(F.col(d), d).alias(d) for d in dims))
+    # One row per value and visitor first, so that no set of visitors is held for a frequent value.
+    visitor = unpivot_dimensions(labelled, dims, extra=["visitor_id", "_now"]).groupBy("dimension", "value", "visitor_id")
+    counts = visitor.agg(F.count_if("_now").alias("now"), F.count_if(~F.col("_now")).alias("before"))
+    return counts.groupBy("dimension", "value").agg(
+        F.sum("now").alias("pv_now"),
+        F.sum("before").alias("pv_before"),
+        F.count_if(F.col("now") > 0).alias("uv_now"),
+        F.count_if(F.col("before") > 0).alias("uv_before"),
+        (F.sum("now") - F.sum("before")).alias("pv_change"),
+    )

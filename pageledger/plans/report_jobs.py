@@ -8,7 +8,7 @@ over views named after the tables; tests compare the two.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -389,3 +389,39 @@ def hierarchy_nested(spark: SparkSession, tables_dir: str, day_range: DayRange =
     """Drill-down tree of page views in nested form: device types hold vendors, and those hold models."""
     rows = narrow(table(spark, tables_dir, "pageviews"), day_range)
     return hierarchy.nested_tree(rows, ["device_type", "device_vendor", "device_model"])
+
+
+def visitor_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reader loyalty: visitors by the month they were first seen and the months in which they came back."""
+    return reports.visitor_cohorts(table(spark, tables_dir, "pageviews"))
+
+
+VISITOR_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT visitor_id, year(day) * 100 + month(day) AS month FROM pageviews),
+f AS (SELECT visitor_id, min(month) AS cohort FROM a GROUP BY 1),
+c AS (SELECT cohort, month, count(*) AS visitors FROM a JOIN f USING (visitor_id) GROUP BY 1, 2)
+SELECT cohort, month, (month // 100 - cohort // 100) * 12 + month % 100 - cohort % 100 AS months_later, visitors,
+       visitors / (SELECT o.visitors FROM c o WHERE o.cohort = c.cohort AND o.month = c.cohort) AS share
+FROM c
+"""
+
+
+def traffic_changes(spark: SparkSession, tables_dir: str, today: date = REPORT_DAY, days: int = 28) -> DataFrame:
+    """What changed: every value of the overview's panels in the last ``days`` days against those before."""
+    start = today - timedelta(days=days - 1)
+    now, before = DayRange(start, today), DayRange(start - timedelta(days=days), start - timedelta(days=1))
+    return reports.traffic_changes(table(spark, tables_dir, "pageviews"), now, before)
+
+
+TRAFFIC_CHANGES_SQL = """
+WITH v AS (SELECT day, visitor_id, unnest([
+    {'dimension': 'referrer_domain', 'value': coalesce(referrer_domain, '(direct)')}, {'dimension': 'path', 'value': coalesce(path, '(unknown)')},
+    {'dimension': 'country', 'value': coalesce(country, '(unknown)')}, {'dimension': 'browser', 'value': coalesce(browser, '(unknown)')},
+    {'dimension': 'os', 'value': coalesce(os, '(unknown)')}, {'dimension': 'device_type', 'value': coalesce(device_type, '(unknown)')}], recursive := true),
+    day >= DATE '2024-01-04' AS now
+  FROM pageviews WHERE day BETWEEN DATE '2023-12-07' AND DATE '2024-01-31')
+SELECT dimension, value, count(*) FILTER (now) AS pv_now, count(*) FILTER (NOT now) AS pv_before,
+  count(DISTINCT visitor_id) FILTER (now) AS uv_now, count(DISTINCT visitor_id) FILTER (NOT now) AS uv_before,
+  count(*) FILTER (now) - count(*) FILTER (NOT now) AS pv_change
+FROM v GROUP BY ALL
+"""

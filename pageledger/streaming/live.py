@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pageledger.config import UNKNOWN_COUNTRY
 from pageledger.functions.identity import minute_bucket
 from pageledger.operators.reports import distinct_countries
+from pageledger.operators.spans import join_spans
 
 
 def views(feed: DataFrame) -> DataFrame:
@@ -137,25 +138,9 @@ PULSE_MS = 1500
 PULSES = "country string, first timestamp, last timestamp, pv bigint"
 
 
-def _joined_pulses(spans: DataFrame, *parts: str) -> DataFrame:
-    """Spans of views with those joined that lie at most ``PULSE_MS`` apart, by country and further columns."""
-    by_time = Window.partitionBy("country", *parts).orderBy("first", "last")
-    before = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    new = F.coalesce(F.unix_micros("first") - F.unix_micros(before) > PULSE_MS * 1000, F.lit(True))
-    numbered = spans.withColumn("_new", new.cast("int"))
-    numbered = numbered.withColumn("_pulse", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    joined = numbered.groupBy("country", *parts, "_pulse")
-    return joined.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("pv").alias("pv")).drop("_pulse")
-
-
 def pulses(spans: DataFrame) -> DataFrame:
-    """The pulses that spans of views make: ``country``, ``first`` and ``last`` view and ``pv``.
-
-    Spans are joined within each hour and then across hours, where a country
-    has at most one span per ``PULSE_MS`` left, however many views it has.
-    """
-    hourly = _joined_pulses(spans.withColumn("_hour", F.date_trunc("hour", "first")), "_hour")
-    return _joined_pulses(hourly.drop("_hour"))
+    """The pulses that spans of views make: ``country``, ``first`` and ``last`` view and ``pv``."""
+    return join_spans(spans, ["country"], PULSE_MS, {"pv": F.sum("pv")})
 
 
 def view_spans(feed: DataFrame, countries: DataFrame) -> DataFrame:
