@@ -6,6 +6,7 @@ feed and carriage return; A-Z count as a-z. Hashes have 64 bits.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -61,6 +62,18 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         row = end
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    A Python worker lives on for a while after its task, beside those of later
+    stages, and would keep what its largest batch took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 class Words(NamedTuple):
     """Word hashes of many texts; text i has words[bounds[i]:bounds[i + 1]]."""
 

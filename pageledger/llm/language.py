@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from pageledger.llm.arrow_text import slices, utf8
+from pageledger.llm.arrow_text import release_memory, slices, utf8
 
 ORDER = 2
 SYMBOLS = 64
@@ -145,6 +145,7 @@ def identify(model: LanguageModel, docs: DataFrame) -> Callable[[Column | str],
     def identified(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
         found = [f for rows in slices(batch, "text") for f in score_texts(shared.value, rows.column(0))]
+        release_memory()
         lang, score, bits = zip(*found, strict=True) if found else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(bits, pa.float64())],

@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageledger.llm.arrow_text import hash_shingles, mix, slices
+from pageledger.llm.arrow_text import hash_shingles, mix, release_memory, slices
 from pageledger.llm.components import connected_components
 from pageledger.llm.staging import staged
 
@@ -67,6 +67,7 @@ def _per_text(docs: DataFrame, describe: Callable, schema: str) -> DataFrame:
             for rows in slices(batch, "text"):
                 columns = describe(list(_sets(rows)))
                 yield pa.RecordBatch.from_arrays([rows.column(0), *columns.values()], ["id", *columns])
+            release_memory()
 
     return docs.mapInArrow(described, f"id {docs.schema['id'].dataType.simpleString()}, {schema}")
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pageledger.llm.arrow_text import slices
+from pageledger.llm.arrow_text import release_memory, slices
 from pageledger.llm.staging import staged
 
 SEQUENCE_TOKENS = 2048
@@ -117,6 +117,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col
                 types = (rows.schema.types[0], pa.int32(), *[pa.int64()] * 5)
                 columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "piece", "start", "length", "ids_crc32", "part", "nth"])
+        del cache
+        release_memory()
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"doc {kind}, piece int, start long, length long, ids_crc32 long, part long, nth long"

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pageledger.llm.arrow_text import mix, slices
+from pageledger.llm.arrow_text import mix, release_memory, slices
 from pageledger.llm.first_places import first_places, place_rows, place_schema
 
 WINDOW_UNITS = 3
@@ -87,6 +87,7 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             windows = unit_windows(part.column("text"))
             own = first_in_text(windows) == np.arange(len(windows.nth))
             yield place_rows(part, tuple(column[own] for column in windows))
+        release_memory()
 
 
 def cut_units(text: str, gone: set[int]) -> str:
@@ -132,8 +133,9 @@ def without_repeats(texts: pa.Array, firsts: pa.Array) -> pa.Array:
     for part in slices(batch, "text"):
         gone = repeated_units(unit_windows(part.column(0)), part.column(1))
         own = part.column(0).to_pylist()
-        out += [cut_units(text, gone[k]) if gone.get(k) else text for k, text in enumerate(own)]
-    return pa.array(out, pa.string())
+        out.append(pa.array([cut_units(text, gone[k]) if gone.get(k) else text for k, text in enumerate(own)], pa.string()))
+    release_memory()
+    return pa.concat_arrays(out) if out else pa.array([], pa.string())
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
