@@ -6,9 +6,9 @@ there; an unseen one costs an escape and is then looked up in the next shorter
 context, down to a flat code. The language whose tree codes the whole text in
 the fewest bits wins.
 
-Bytes are folded to 64 symbols first: letters without case, white space,
-digits, other ASCII, and classes of UTF-8 bytes. That bounds a language's
-statistics, and every context's code lengths fit one table.
+The trees hold what was seen often enough: of each length, at most
+``MOST_CONTEXTS`` contexts with their next byte over all languages. So their size
+is bounded, however much text they were learned from.
 """
 
 from __future__ import annotations
@@ -23,92 +23,156 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pageledger.llm.arrow_text import release_memory, slices, utf8
+from pageledger.llm.staging import staged
 
-ORDER = 2
-SYMBOLS = 64
-FLAT_BITS = 6.0
+ORDER = 4
+FLAT_BITS = 8.0
 UNDETERMINED = "und"
+MOST_CONTEXTS = 1 << 20
+# Bytes looked at together, and bytes whose contexts a task holds before it counts them.
+CHUNK_BYTES = 1 << 16
+HELD_BYTES = 1 << 23
 
+_LOWER = np.arange(256, dtype=np.uint64)
+_LOWER[65:91] += np.uint64(32)
+# What keeps the last 0, 1, ... bytes of a number.
+_LAST = np.array([(1 << 8 * length) - 1 for length in range(ORDER + 2)], np.uint64)
+_BYTE = np.uint64(8)
 
-def _symbols() -> np.ndarray:
-    table = np.full(256, 28, np.int32)
-    table[[9, 10, 11, 12, 13, 32]] = 0
-    table[65:91] = table[97:123] = np.arange(1, 27)
-    table[48:58] = 27
-    table[128:192] = 29 + (np.arange(128, 192) & 31)
-    table[192:196], table[196:224], table[224:] = 61, 62, 63
-    return table
 
+def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte with the ``ORDER`` bytes before it as one number, and its text's row; in chunks.
 
-_SYMBOL = _symbols()
+    A-Z count as a-z. Zero bytes stand before the start of a text.
+    """
+    starts, data = utf8(texts)
+    for first in range(0, len(data), CHUNK_BYTES):
+        place = np.arange(first, min(first + CHUNK_BYTES, len(data)))
+        row = np.searchsorted(starts, place, side="right") - 1
+        depth = place - starts[row]
+        gram = _LOWER[data[place]]
+        for back in range(1, ORDER + 1):
+            before = _LOWER[data[np.maximum(place - back, 0)]]
+            gram |= np.where(depth >= back, before, np.uint64(0)) << np.uint64(8 * back)
+        yield gram, row
 
 
-def contexts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte, its symbol after the two before it as one number; and where each text starts."""
-    starts, data = utf8(texts)
-    symbol = _SYMBOL[data]
-    one, two = np.zeros_like(symbol), np.zeros_like(symbol)
-    one[1:], two[2:] = symbol[:-1], symbol[:-2]
-    heads = starts[:-1][np.diff(starts) > 0]
-    one[heads] = two[heads] = 0
-    second = heads + 1
-    two[second[second < len(data)]] = 0
-    return (two * SYMBOLS + one) * SYMBOLS + symbol, starts
-
-
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits of each symbol after each context, from counts of shape (64, 64, 64)."""
-    shares = np.full(SYMBOLS, 1 / SYMBOLS)
-    for seen in (counts.sum((0, 1)), counts.sum(0), counts):
-        total, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        room = np.maximum(total + kinds, 1)
-        escape = np.where(total > 0, kinds / room, 1.0)
-        shares = np.where(seen > 0, seen / room, escape * shares)
-    return -np.log2(shares).reshape(-1)
+class Level(NamedTuple):
+    """What is known of byte strings of one length: by string (sorted) and language, two costs in bits.
+
+    ``bits`` codes the last byte after the others; ``escapes`` says that the next byte is new after the string.
+    """
+
+    strings: np.ndarray
+    bits: np.ndarray
+    escapes: np.ndarray
+
+    def find(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which strings are known, and the rows of these."""
+        row = np.minimum(np.searchsorted(self.strings, strings), len(self.strings) - 1)
+        known = self.strings[row] == strings
+        return known, row[known]
 
 
 class LanguageModel(NamedTuple):
-    """Languages, and the bits of each symbol in context by language, shape (64 ** 3, languages)."""
+    """Languages, and a level for strings of 0 to ``ORDER`` + 1 bytes."""
 
     languages: tuple[str, ...]
-    bits: np.ndarray
+    levels: tuple[Level, ...]
+
+
+def freeze(languages: tuple[str, ...], length: np.ndarray, string: np.ndarray, language: np.ndarray, n: np.ndarray) -> LanguageModel:
+    """Costs from counts: how often a string of some length was seen in a language (by number)."""
+    string = string.astype(np.uint64)
+    strings = [np.unique(string[length == ORDER + 1])]
+    for size in range(ORDER, 0, -1):
+        longer = strings[0]
+        strings.insert(0, np.unique(np.concatenate([string[length == size], longer >> _BYTE, longer & _LAST[size]])))
+    strings.insert(0, np.zeros(1, np.uint64))
+    bits = np.full((1, len(languages)), FLAT_BITS, np.float32)
+    levels = []
+    for size in range(1, ORDER + 2):
+        own = length == size
+        seen = np.zeros((len(strings[size]), len(languages)))
+        seen[np.searchsorted(strings[size], string[own]), language[own]] = n[own]
+        context = np.searchsorted(strings[size - 1], strings[size] >> _BYTE)
+        total, kinds = np.zeros((2, len(strings[size - 1]), len(languages)))
+        np.add.at(total, context, seen)
+        np.add.at(kinds, context, seen > 0)
+        room = total + kinds
+        escapes = np.log2(np.where(kinds > 0, room, 1) / np.maximum(kinds, 1)).astype(np.float32)
+        levels.append(Level(strings[size - 1], bits, escapes))
+        shorter = bits[np.searchsorted(strings[size - 1], strings[size] & _LAST[size - 1])]
+        coded = np.log2(np.maximum(room[context], 1) / np.maximum(seen, 1))
+        bits = np.where(seen > 0, coded, escapes[context] + shorter).astype(np.float32)
+    return LanguageModel(languages, (*levels, Level(strings[-1], bits, np.zeros_like(bits))))
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the grams of texts by language; a language's grams may come in several parts."""
+    held: dict[str, list[np.ndarray]] = {}
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, parts in held.items():
+            gram, n = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang]).take(pa.array(np.zeros(len(gram), np.int64))), pa.array(gram.view(np.int64)), pa.array(n)],
+                ["lang", "gram", "n"],
+            )
+        held.clear()
+
+    size = 0
+    for batch in batches:
+        for rows in slices(batch, "text"):
+            labels = rows.column(0).dictionary_encode()
+            code = labels.indices.to_numpy()
+            for gram, row in grams(rows.column(1)):
+                for k in np.unique(code[row]):
+                    held.setdefault(labels.dictionary[k].as_py(), []).append(gram[code[row] == k])
+                size += len(gram)
+                if size >= HELD_BYTES:
+                    yield from counted()
+                    size = 0
+    yield from counted()
+    release_memory()
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn a model from all labelled texts; rows with a null text or label are left out.
 
-    Each task adds up its own counts, so what reaches the driver is at most one
-    number per language, context and symbol, however many texts there are.
+    Spark counts; the driver gets the strings that make up a share of at least
+    (number of languages) / ``MOST_CONTEXTS`` of their language.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                found, starts = contexts(rows.column(1))
-                langs = np.array(rows.column(0).to_pylist(), object)
-                owner = np.repeat(np.arange(len(langs)), np.diff(starts))
-                for lang in set(langs):
-                    own = found[(langs == lang)[owner]]
-                    sums[lang] = sums.get(lang, 0) + np.bincount(own, minlength=SYMBOLS**3)
-        for lang, total in sums.items():
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(at), pa.string()), pa.array(at, pa.int64()), pa.array(total[at], pa.int64())],
-                ["lang", "context", "n"],
-            )
-
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
-    counted = rows.mapInArrow(count, "lang string, context long, n long").groupBy("lang", "context").agg(F.sum("n").alias("n"))
-    table = counted.toPandas()
-    languages = tuple(sorted(table["lang"].unique()))
-    bits = np.zeros((SYMBOLS**3, len(languages)))
-    for k, lang in enumerate(languages):
-        own = table[table["lang"] == lang]
-        counts = np.zeros(SYMBOLS**3)
-        counts[own["context"].to_numpy()] = own["n"].to_numpy()
-        bits[:, k] = code_lengths(counts.reshape((SYMBOLS,) * 3))
-    return LanguageModel(languages, bits)
+    whole = rows.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    whole = staged(whole, "language-contexts")
+    totals = whole.groupBy("lang").agg(F.sum("n").alias("total"))
+    languages = tuple(sorted(row["lang"] for row in totals.select("lang").collect()))
+    ends = [F.struct(F.lit(size).alias("length"), F.col("gram").bitwiseAND(F.lit(int(_LAST[size]))).alias("string")) for size in range(1, ORDER + 2)]
+    strings = whole.select("lang", "n", F.explode(F.array(*ends)).alias("end")).groupBy("lang", "end.length", "end.string").agg(F.sum("n").alias("n"))
+    often = F.col("n") * MOST_CONTEXTS >= F.col("total") * len(languages)
+    kept = strings.join(F.broadcast(totals), "lang").where(often).drop("total").toPandas()
+    language = np.searchsorted(np.array(languages, object), kept["lang"].to_numpy(object))
+    return freeze(languages, kept["length"].to_numpy(), kept["string"].to_numpy(), language, kept["n"].to_numpy())
+
+
+def code_lengths(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """Bits that each text takes in each language."""
+    total = np.zeros((len(texts), len(model.languages)))
+    for gram, row in grams(texts):
+        bits = np.zeros((len(gram), len(model.languages)), np.float32)
+        left = np.arange(len(gram))
+        for size in range(ORDER + 1, -1, -1):
+            known, found = model.levels[size].find(gram[left] & _LAST[size])
+            bits[left[known]] += model.levels[size].bits[found]
+            left = left[~known]
+            if not len(left):
+                break
+            known, found = model.levels[size - 1].find(gram[left] >> _BYTE & _LAST[size - 1])
+            bits[left[known]] += model.levels[size - 1].escapes[found]
+        heads = np.flatnonzero(np.diff(row, prepend=-1))
+        total[row[heads]] += np.add.reduceat(bits, heads, axis=0, dtype=np.float64)
+    return total
 
 
 def score_texts(model: LanguageModel, texts: pa.Array) -> list[tuple[str, float, float]]:
@@ -119,14 +183,14 @@ def score_texts(model: LanguageModel, texts: pa.Array) -> list[tuple[str, float,
     null or has no letter is ``und`` with confidence 0; so is any text if the
     model knows no language. Ties go to the first language by name.
     """
-    found, starts = contexts(texts)
+    starts, data = utf8(texts)
     sizes = np.diff(starts)
     out = [(UNDETERMINED, 0.0, FLAT_BITS)] * len(sizes)
     rows = np.flatnonzero(sizes)
     if not len(rows) or not model.languages:
         return out
-    total = np.add.reduceat(model.bits[found], starts[:-1][rows], axis=0)
-    latin = np.bitwise_or.reduceat((found % SYMBOLS > 0) & (found % SYMBOLS < 27), starts[:-1][rows])
+    total = code_lengths(model, texts)[rows]
+    latin = np.bitwise_or.reduceat((data | 32) - 97 < 26, starts[:-1][rows])
     best = total.argmin(1)
     excess = (total - total.min(1, keepdims=True)) * np.minimum(1, 100 / sizes[rows])[:, None]
     share = 1 / np.exp2(-excess).sum(1)

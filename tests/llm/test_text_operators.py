@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pageledger.llm import jobs
 from pageledger.llm.decontamination import best_match, find_items
-from pageledger.llm.language import identify, train
+from pageledger.llm.language import ORDER, code_lengths, identify, train
 from pageledger.llm.licences import KNOWN_TEXTS, known_digests, scan_licences, standard_texts
 from pageledger.llm.main_text import extract_main_text, main_text
 from pageledger.llm.packing import SEQUENCE_TOKENS, WordCache, pack, plan_packing
@@ -35,6 +38,46 @@ def test_languages_of_odd_texts(make_docs, odd_docs):
     assert {r[0] for r in odd_docs.select(none("text")["lang"]).collect()} == {"und"}
 
 
+def plain_bits(known, text):
+    """Bits of a text after the known ones, by the definition of partial matching."""
+    seen = Counter()
+    for data in (bytes(ORDER) + t.lower().encode() for t in known):
+        for end in range(ORDER + 1, len(data) + 1):
+            seen.update((data[start : end - 1], data[end - 1]) for start in range(end - ORDER - 1, end))
+    after = {}
+    for (context, byte), n in seen.items():
+        after.setdefault(context, {})[byte] = n
+    bits, data = 0, bytes(ORDER) + text.lower().encode()
+    for end in range(ORDER, len(data)):
+        for start in range(end - ORDER, end + 1):
+            counts = after.get(data[start:end], {})
+            room = sum(counts.values()) + len(counts)
+            if data[end] in counts:
+                bits += math.log2(room / counts[data[end]])
+                break
+            bits += math.log2(room / len(counts)) if counts else 0
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_follow_the_definition(make_docs):
+    known = {"el": ["η γάτα και ο σκύλος", "καλημέρα"], "en": ["The cat and the dog", "a cat", ""], "ru": ["кошка и собака"]}
+    pairs = [(lang, text) for lang, texts in known.items() for text in texts]
+    labelled = make_docs([text for _, text in pairs]).withColumn("lang", F.element_at(F.array(*(F.lit(lang) for lang, _ in pairs)), F.col("doc_id").cast("int")))
+    texts = ["the dog", "", "και", None, "собака и cat", "xyz 123", "the cat and " * 9000]
+    found = code_lengths(train(labelled), pa.array(texts))
+    assert found == pytest.approx(np.array([[plain_bits(known[lang], text or "") for lang in sorted(known)] for text in texts]), rel=1e-4)
+
+
+def test_languages_of_other_scripts(make_docs):
+    """Made-up sentences in scripts whose letters all take two bytes."""
+    known = {"ar": "القطة والكلب في البيت الكبير", "bg": "котката и кучето са в голямата къща", "el": "η γάτα και ο σκύλος στο σπίτι", "ru": "кошка и собака живут в большом доме"}
+    labelled = make_docs(list(known.values())).withColumn("lang", F.element_at(F.array(*map(F.lit, known)), F.col("doc_id").cast("int")))
+    docs = make_docs(["الكلب في البيت", "кучето е в къщата", "ο σκύλος και η γάτα", "собака в доме"])
+    assert [r[0] for r in docs.orderBy("doc_id").select(identify(train(labelled), docs)("text")["lang"]).collect()] == list(known)
+
+
 RULES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
