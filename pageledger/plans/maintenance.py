@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pageledger.operators import rollups
 from pageledger.operators.cards import CARD_COLUMNS, Snapshot, summary_cards_sealed, uv_snapshot
 from pageledger.operators.filters import DayRange, scan_range
 from pageledger.operators.reports import unpivot_dimensions
-from pageledger.sources.store import AnalyticsStore
+from pageledger.sources.store import AnalyticsStore, at_once
 
 # Longest forward range one refresh seals, so a backlog is absorbed over nights.
 MAX_SEAL_DAYS_PER_RUN = 7
@@ -37,10 +38,12 @@ def seal_days(store: AnalyticsStore, start: date, end: date) -> DataFrame:
     Returns the site rollup rows written.
     """
     pv = scan_range(store.pageviews(), DayRange(start, end))
-    site = rollups.site_daily(pv)
-    store.replace_days("dim_daily", rollups.dim_daily(pv, store.dimensions()))
-    store.replace_days("hier_daily", rollups.hier_daily(pv, store.hierarchies()))
-    store.replace_days("site_daily", site)
+    fresh = {
+        "dim_daily": rollups.dim_daily(pv, store.dimensions()),
+        "hier_daily": rollups.hier_daily(pv, store.hierarchies()),
+        "site_daily": rollups.site_daily(pv),
+    }
+    at_once(partial(store.replace_days, table, rows) for table, rows in fresh.items())
     cov = store.coverage()
     lo, hi = (min(cov[0], start), max(cov[1], end)) if cov else (start, end)
     store.write_coverage(lo, hi)

@@ -24,9 +24,11 @@ twice gives the same table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +62,27 @@ class State:
     retired: tuple[str, ...] = ()
 
 
+def at_once(steps: Iterable[Callable[[], None]]) -> None:
+    """Run independent Spark jobs side by side, and fail if one of them fails.
+
+    A table with many small days is written by few tasks; several tables
+    written at once still keep the cluster busy.
+    """
+    with ThreadPoolExecutor() as pool:
+        for running in [pool.submit(step) for step in steps]:
+            running.result()
+
+
 @dataclass
 class AnalyticsStore:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        """List day folders in as many tasks as the cluster runs at once, not in one task for each folder."""
+        slots = self.spark.sparkContext.defaultParallelism
+        self.spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", slots)
+
     def path(self, table: str) -> str:
         """The folder of a table's current version."""
         return self.state().folders.get(table, f"{self.root}/{table}")
@@ -98,13 +116,16 @@ class AnalyticsStore:
     def replace_tables(self, tables: Mapping[str, DataFrame], **changes: object) -> None:
         """Write new versions of tables, then make them the current ones, together with other changes of the state."""
         version = uuid.uuid4().hex[:12]
-        folders = dict(self.state().folders)
-        for table, rows in tables.items():
-            folders[table] = f"{self.root}/{table}-{version}"
+        new = {table: f"{self.root}/{table}-{version}" for table in tables}
+
+        def write(table: str) -> None:
+            rows = tables[table]
             key = next((column for column in ("day", "month") if column in rows.columns), None)
             writer = rows.hint("rebalance", key).write.partitionBy(key) if key else rows.write
-            writer.parquet(folders[table])
-        self._switch(replace(self.state(), folders=folders, **changes))
+            writer.parquet(new[table])
+
+        at_once(partial(write, table) for table in tables)
+        self._switch(replace(self.state(), folders={**self.state().folders, **new}, **changes))
 
     def dimensions(self) -> list[str]:
         """The dimensions that are left."""
