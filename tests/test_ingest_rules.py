@@ -84,6 +84,10 @@ def test_bots(spark):
     assert got == [True] * 8 + [False]
 
 
+def test_bot_test_lowers_an_agent_once(spark):
+    assert str(is_bot(F.col("ua"))).count("lower(") == 1
+
+
 def test_visitor_id_example_and_formula(spark):
     df = spark.createDataFrame([("203.0.113.7", "UA"), (" 10.0.0.1 ", "\tMozilla "), (None, None)], "ip string, ua string")
     got = [r[0] for r in df.select(visitor_id(F.col("ip"), F.col("ua"))).collect()]
