@@ -279,6 +279,11 @@ def test_rate_limit_counts_only_earlier_gates(spark):
     assert all(out[100 + i] == "origin" for i in range(10))
 
 
+def test_a_long_value_is_computed_once(spark):
+    path = F.reverse(F.col("path"))
+    assert str(clamp_units(path)).count("reverse(") == 1
+
+
 NUMBER_CASES = [
     ('{"path":1.5,"x":{"path":2.5}}', "1.5"),
     ('{"path":1.50,"x":[{"path":1.5}]}', "1.50"),
