@@ -279,6 +279,14 @@ def test_rate_limit_counts_only_earlier_gates(spark):
     assert all(out[100 + i] == "origin" for i in range(10))
 
 
+def test_large_logs_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 10)
+    lines = spark.range(200).selectExpr("id % 150 AS request_id", "'POST' AS method")
+    distinct = ingest.distinct_lines(lines)
+    assert distinct.rdd.getNumPartitions() == 21
+    assert sorted(row.request_id for row in distinct.collect()) == list(range(150))
+
+
 def test_a_long_value_is_computed_once(spark):
     path = F.reverse(F.col("path"))
     assert str(clamp_units(path)).count("reverse(") == 1
