@@ -88,6 +88,20 @@ def test_bot_test_lowers_an_agent_once(spark):
     assert str(is_bot(F.col("ua"))).count("lower(") == 1
 
 
+def test_long_agent_values_are_cut(spark):
+    # Agent strings made up for the test.
+    models = ["M" * 600, "🍜" * 300, "a" + "🍜" * 300, "Pixel 8 Build/UQ1A"]
+    rows = [(f"Mozilla/5.0 (Linux; Android 14; {model}) Chrome/120.0",) for model in models]
+    got = with_agent_dimensions(spark.createDataFrame(rows, "user_agent string")).collect()
+    assert [row["device_model"] for row in got] == [clamp_text(model) for model in models[:3]] + ["Pixel 8"]
+
+
+def test_a_body_is_searched_for_each_member_once(spark):
+    lines = use_utc(spark).createDataFrame([(1, '{"path":"/a"}')], "request_id long, body string")
+    plan = ingest.with_body_fields(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.referrer") == 2  # its kind and its text
+
+
 def test_visitor_id_example_and_formula(spark):
     df = spark.createDataFrame([("203.0.113.7", "UA"), (" 10.0.0.1 ", "\tMozilla "), (None, None)], "ip string, ua string")
     got = [r[0] for r in df.select(visitor_id(F.col("ip"), F.col("ua"))).collect()]
