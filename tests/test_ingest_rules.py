@@ -6,10 +6,12 @@ import hashlib
 import re
 from datetime import date, datetime, timezone
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pageledger.config import Site
+from pageledger.functions import agents as agent_rules
 from pageledger.functions.agents import is_bot, with_agent_dimensions
 from pageledger.functions.identity import local_day, visitor_id
 from pageledger.functions.paths import canonical_path, with_canonical_path
@@ -96,6 +98,17 @@ def test_long_agent_values_are_cut(spark):
     assert [row["device_model"] for row in got] == [clamp_text(model) for model in models[:3]] + ["Pixel 8"]
 
 
+def test_browser_rules_search_only_undecided_agents(monkeypatch):
+    # Agent strings made up for the test.
+    agents = pa.array(["Chrome/120.0 Safari/537.36", "Chrome/120.0 Edg/119.0", "Version/17.2 Safari/605.1", ""])
+    searched, group = [], agent_rules._group
+    monkeypatch.setattr(agent_rules, "_group", lambda texts, pattern: searched.append(len(texts)) or group(texts, pattern))
+    values = agent_rules.agent_values.func(agents)
+    assert values.field("browser").to_pylist() == ["Chrome", "Edge", "Safari", "Unknown"]
+    assert values.field("browser_version").to_pylist() == ["120.0", "119.0", "17.2", "Unknown"]
+    assert sum(searched) <= 4 * 4
+
+
 def test_a_body_is_searched_for_each_member_once(spark):
     lines = use_utc(spark).createDataFrame([(1, '{"path":"/a"}')], "request_id long, body string")
     plan = ingest.with_body_fields(lines)._jdf.queryExecution().optimizedPlan().toString()
