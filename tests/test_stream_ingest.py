@@ -77,6 +77,16 @@ def test_repeated_batch_decides_alike(spark, tmp_path):
     assert decide([4, 8], 2) == {8: True}
 
 
+def test_requests_are_not_compared_with_an_empty_ledger(spark, tmp_path):
+    rows = [(k, NOON, "a", NOON, True) for k in range(3)]
+    batch = spark.createDataFrame(rows, "request_id long, ts timestamp, address string, window_start timestamp, counted boolean")
+    for batch_id, compared in ((0, False), (1, True)):
+        decided = limit_batch(batch, f"{tmp_path}/ledger", batch_id, limit=2)
+        assert ("LeftAnti" in decided._jdf.queryExecution().executedPlan().toString()) == compared
+        assert {row.request_id: row.over_limit for row in decided.collect()} == ({} if compared else {0: False, 1: False, 2: True})
+        decided.unpersist()
+
+
 @pytest.mark.parametrize("with_fold", [False, True])
 def test_latest_rows_with_and_without_folds(spark, tmp_path, with_fold):
     table = BatchTable(spark, f"{tmp_path}/values")
